@@ -1,0 +1,12 @@
+"""Plans: the jobs of the video warehouse, email mart, social exports and
+calendars, written as functions from DataFrames to DataFrames."""
+
+
+def sql_statements() -> dict[str, str]:
+    """DuckDB SQL stating what some queries return, over the landed tables as views.
+
+    Used by the tests to check the Spark plans against an independent
+    formulation; keyed by query name.
+    """
+    from plumline.plans import social
+    return dict(social.STATED_SQL)

@@ -217,3 +217,7 @@ def cross_platform_daily(spark, start: dt.date, end: dt.date, channel_daily: Dat
     return out.select("date", *[F.coalesce(c, zero).cast("bigint").alias(c) for c in
                                 ["video_views", "social_impressions", "emails_sent",
                                  "outreach_invites"]])
+
+
+# DuckDB SQL stating the daily social tables, over the landed table as a view.
+STATED_SQL: dict[str, str] = {}

@@ -78,6 +78,7 @@ def _report_row_elements(report_pages: DataFrame, metrics: list[str],
                         F.posexplode("_rows").alias("_idx", "_row"))
     return rows.select(
         *[k for k in keep if k != "video_id"],
+        F.col("video_id").isNotNull().alias("per_video"),
         (F.col("_idx") + 1).cast("int").alias("row_no"),
         F.expr(f"coalesce(video_id, {_at('video')})").alias("video_id"),
         strict_date(_at("day")).alias("day"),
@@ -147,27 +148,54 @@ def busiest_channel(report_pages: DataFrame) -> DataFrame:
 
 def video_daily_metrics(report_pages: DataFrame) -> DataFrame:
     """One typed row per video and day with a core report, impressions and
-    engagement stitched on.
+    engagement stitched on."""
+    return video_daily_rows(report_pages).drop("per_video")
+
+
+def video_daily_rows(report_pages: DataFrame) -> DataFrame:
+    """:func:`video_daily_metrics` plus ``per_video``: whether the day's core
+    values came from a per-video report (as opposed to the bulk layout)."""
+    return stitch_families(family_rows(report_pages))
+
+
+# Report families stitched into the daily video row, and their metric headers.
+VIDEO_FAMILIES = {"core": CORE_METRICS, "impressions": IMPRESSION_METRICS,
+                  "engagement": ENGAGEMENT_METRICS}
+FAMILY_ROW_ORDER = ["landed_at", "landing_id", "row_no"]
+
+
+def family_rows(report_pages: DataFrame) -> DataFrame:
+    """Per-video report rows of the core, impressions and engagement families.
+
+    One row per report row with a readable day and a video id, holding the
+    metric texts of every family (NULL where a family lacks the header) and
+    its ordering columns (``landed_at``, ``landing_id``, ``row_no``).
+    """
+    metrics = [m for ms in VIDEO_FAMILIES.values() for m in ms]
+    rows = _report_row_elements(report_pages.where(F.col("family").isin(*VIDEO_FAMILIES)),
+                                metrics)
+    return rows.where(F.col("day").isNotNull() & F.col("video_id").isNotNull())
+
+
+def stitch_families(rows: DataFrame) -> DataFrame:
+    """One typed row per video and day with a core row, from :func:`family_rows`.
 
     Rather than joining three per-family tables, one aggregation keyed by
     (video_id, day) picks, for each family, the newest landing's row with
     ``max_by`` over an ordering that is NULL for other families.  That is a
     single shuffle with map-side combining, on a key fine enough that a
     dominant channel spreads over all tasks.  Copies of a landing need no
-    de-duplication: they carry equal values.
+    de-duplication: they carry equal values.  Days without a core row are
+    dropped; a missing family contributes zeros.
     """
-    fams = ["core", "impressions", "engagement"]
-    rows = _report_row_elements(report_pages.where(F.col("family").isin(*fams)),
-                                CORE_METRICS + IMPRESSION_METRICS + ENGAGEMENT_METRICS)
-    rows = rows.where(F.col("day").isNotNull() & F.col("video_id").isNotNull())
-    order = F.struct("landed_at", "landing_id", "row_no")
+    order = F.struct(*FAMILY_ROW_ORDER)
 
     def pick(family: str, metrics: list[str], extra: list[Column] = ()) -> Column:
         values = F.struct(*extra, *[F.col(m) for m in metrics])
         return F.max_by(values, F.when(F.col("family") == family, order)).alias(family)
 
     stitched = rows.groupBy("video_id", "day").agg(
-        pick("core", CORE_METRICS, [F.col("channel_id")]),
+        pick("core", CORE_METRICS, [F.col("channel_id"), F.col("per_video")]),
         pick("impressions", IMPRESSION_METRICS),
         pick("engagement", ENGAGEMENT_METRICS)).where(F.col("core").isNotNull())
     likes, comments, shares = (count_or_zero("engagement.likes"),
@@ -184,7 +212,16 @@ def video_daily_metrics(report_pages: DataFrame) -> DataFrame:
         retention_fraction("core.averageViewPercentage").alias("retention_rate"),
         likes.alias("likes"), comments.alias("comments"), shares.alias("shares"),
         (likes + comments + shares).alias("engagements_total"),
-        count_or_zero("engagement.subscribersGained").alias("subscribers_gained"))
+        count_or_zero("engagement.subscribersGained").alias("subscribers_gained"),
+        F.col("core.per_video").alias("per_video"))
+
+
+def channel_rows(report_pages: DataFrame) -> DataFrame:
+    """Channel-family report rows with a readable day, metric texts and ordering columns."""
+    rows = _report_row_elements(report_pages.where(F.col("family") == "channel"),
+                                CHANNEL_METRICS)
+    return rows.where(F.col("day").isNotNull()).select(
+        "channel_id", "day", *FAMILY_ROW_ORDER, *CHANNEL_METRICS)
 
 
 def channel_daily_metrics(report_pages: DataFrame) -> DataFrame:
@@ -192,11 +229,12 @@ def channel_daily_metrics(report_pages: DataFrame) -> DataFrame:
 
     Values come from the channel's own report, never from sums over videos.
     """
-    rows = _report_row_elements(report_pages.where(F.col("family") == "channel"),
-                                CHANNEL_METRICS)
-    values = rows.where(F.col("day").isNotNull())
-    latest = latest_by(values, ["channel_id", "day"],
-                       order=["landed_at", "landing_id", "row_no"], columns=CHANNEL_METRICS)
+    return type_channel_days(latest_by(channel_rows(report_pages), ["channel_id", "day"],
+                                       order=FAMILY_ROW_ORDER, columns=CHANNEL_METRICS))
+
+
+def type_channel_days(latest: DataFrame) -> DataFrame:
+    """Typed channel daily rows from the newest channel-report row per channel and day."""
     gained, lost = count_or_zero("subscribersGained"), count_or_zero("subscribersLost")
     return latest.select(
         "channel_id", F.col("day").alias("date"),
@@ -212,13 +250,16 @@ def enrich_video_facts(daily: DataFrame, video_dim: DataFrame) -> DataFrame:
     Every daily row gives exactly one fact row (a left join on the video's
     key, which ``video_dim`` holds once); unknown videos get NULL attributes.
     """
+    return enrich_rows(daily, video_dim).select(*VIDEO_FACT_COLUMNS)
+
+
+def enrich_rows(daily: DataFrame, video_dim: DataFrame) -> DataFrame:
+    """:func:`enrich_video_facts` keeping any extra columns of ``daily`` (such as
+    ``date`` and ``per_video``) for callers that filter by them."""
     attrs = video_dim.select("video_id", length_bucket("duration_seconds")
                              .alias("content_length_category"), "is_live")
-    return daily.join(attrs, "video_id", "left").select(
-        "video_id", "channel_id", date_key("date").alias("date_id"), "content_length_category",
-        "views", F.lit(None).cast("int").alias("unique_views"), "watch_time_hours",
-        "avg_view_duration", "impressions", "impression_ctr", "likes", "comments", "shares",
-        "engagements_total", "retention_rate", "subscribers_gained", "is_live")
+    return daily.join(attrs, "video_id", "left").withColumns({
+        "date_id": date_key("date"), "unique_views": F.lit(None).cast("int")})
 
 
 def report_restatements(rows: DataFrame) -> DataFrame:

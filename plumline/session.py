@@ -35,8 +35,13 @@ def build_session(app: str = "plumline", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+
+    Falls back to the checkpoint folder set on the running context
+    (``SparkContext.setCheckpointDir``), since the setting itself cannot be
+    changed once a session runs.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write tables, ledgers or "
@@ -49,6 +54,3 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD checkpoints at the shared folder so ``checkpoint()`` works."""
-    spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")

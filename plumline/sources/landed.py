@@ -95,6 +95,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def file_or_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """``(folder, file name)`` when ``path`` is a single file, else ``(path, None)``.
+
+    Uses the Hadoop file system of the path, so it works for any cluster store.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return p.getParent().toString(), p.getName()
+    return path, None
+
+
 def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a landed Parquet table with its explicit schema."""
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))

@@ -359,3 +359,170 @@ def cross_platform_daily(spark: SparkSession, root: str) -> DataFrame:
         so.linkedin_post_daily(social), so.facebook_post_daily(social),
         EmailMart(spark, root).metric_rows(),
         so.outreach_campaign_daily(land.outreach_activity))
+
+
+# ---------------------------------------------------------------- jobs that write tables
+#
+# These run a job into a fresh folder inside the cluster's shared folder
+# (``spark.checkpoint.dir``) and return the table the job leaves behind.
+
+def video_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Full video backfill from an empty warehouse; returns the video fact table."""
+    from plumline.plans.backfill import VideoBackfill
+    from plumline.session import run_dir
+    return VideoBackfill(spark, root, run_dir(spark, "video-backfill"), AS_OF).run()
+
+
+def record_progress(spark: SparkSession, root: str) -> DataFrame:
+    """The backfill's progress ledger after a complete run from an empty ledger."""
+    from plumline.plans.backfill import LEDGER, LEDGER_SCHEMA, VideoBackfill
+    from plumline.session import run_dir
+    job = VideoBackfill(spark, root, run_dir(spark, "video-backfill"), AS_OF)
+    job.run()
+    return job.wh.read(LEDGER, LEDGER_SCHEMA)
+
+
+def email_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The seven email-mart tables of one landing root, by export name."""
+    mart = EmailMart(spark, root)
+    return {"user_dim": mart.user_dim(), "email_date_dim": mart.email_date_dim(),
+            "audience_dim": mart.audience_dim(), "campaign_dim": mart.campaign_dim(),
+            "audience_growth_monthly": mart.audience_growth_monthly(),
+            "campaign_monthly": mart.campaign_monthly(),
+            "campaign_rank_monthly": mart.campaign_rank_monthly()}
+
+
+def export_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of an email export run per account."""
+    mart = EmailMart(spark, root)
+    from pyspark.sql import functions as F
+    seq_lists = mart.list_sequence().groupBy("user_id").agg(F.count(F.lit(1)).alias("lists"))
+    seq = em.campaign_sequence(mart.land.campaign_pages, mart.since)
+    campaigns = seq.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("campaigns_pulled_total"),
+        F.count("passed_position").alias("campaigns_after_filter"),
+        F.count(F.when(F.col("passed_position").isNotNull()
+                       & F.expr("c.id IS NOT NULL AND c.id != ''"), 1)).alias("_with_id"))
+    reports = mart.campaign_report_metrics().groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("reports_ok"))
+
+    def rows(df, name):
+        return df.groupBy("user_id").agg(F.count(F.lit(1)).alias(name))
+
+    out = mart.user_dim().select("user_id")
+    for part in (seq_lists, campaigns, reports,
+                 rows(mart.audience_growth_monthly(), "audience_monthly_rows"),
+                 rows(mart.campaign_monthly(), "campaign_monthly_rows"),
+                 rows(mart.campaign_rank_monthly(), "rank_rows")):
+        out = out.join(part, "user_id", "left")
+    zero = F.lit(0).cast("bigint")
+    counted = out.select(
+        "user_id", *[F.coalesce(c, zero).alias(c) for c in
+                     ["lists", "campaigns_pulled_total", "campaigns_after_filter",
+                      "reports_ok"]],
+        (F.coalesce("_with_id", zero) - F.coalesce("reports_ok", zero)).alias("reports_missing"),
+        *[F.coalesce(c, zero).alias(c) for c in
+          ["audience_monthly_rows", "campaign_monthly_rows", "rank_rows"]])
+    # The email calendar holds one row per day of its range, both ends included.
+    days = max(0, (mart.calendar_end - EMAIL_CALENDAR_START).days + 1)
+    return counted.withColumn("dim_date_rows", F.lit(days).cast("bigint"))
+
+
+def email_export(spark: SparkSession, root: str) -> DataFrame:
+    """Email export job: write the seven tables as CSV under a run tag; rows per account."""
+    from plumline.plans import export as ex
+    from plumline.session import run_dir
+    tables = email_tables(spark, root)
+    folder = ex.export_email_mart(tables, run_dir(spark, "email-export"), ex.run_tag())
+    ex.write_csv_table(export_counts(spark, root), f"{folder}/_export_counts")
+    written = {n: ex.read_csv_table(spark, f"{folder}/{n}", ex.EMAIL_TABLE_SCHEMAS[n])
+               for n in ex.EMAIL_TABLES}
+    return ex.row_counts(written, tables["user_dim"], "email_date_dim")
+
+
+def email_warehouse_reload(spark: SparkSession, root: str) -> DataFrame:
+    """Export the email mart, reload every table; returns the reloaded campaign rollup."""
+    from plumline.plans import export as ex
+    from plumline.session import run_dir
+    base = run_dir(spark, "email-reload")
+    folder = ex.export_email_mart(email_tables(spark, root), f"{base}/export", ex.run_tag())
+    return ex.reload_email_warehouse(spark, folder, f"{base}/warehouse")["campaign_monthly"]
+
+
+def latest_report_values_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream landed reports into the newest value per report value key."""
+    from plumline.session import run_dir
+    from plumline.streaming.landed import latest_report_values_stream as run
+    base = run_dir(spark, "report-values-stream")
+    return run(spark, root, f"{base}/warehouse", f"{base}/checkpoint")
+
+
+def social_daily_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream social export rows into the newest row per account or post day."""
+    from plumline.session import run_dir
+    from plumline.streaming.landed import social_daily_stream as run
+    base = run_dir(spark, "social-stream")
+    return run(spark, root, f"{base}/warehouse", f"{base}/checkpoint")
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Restartable incremental refresh of the daily facts; returns the video fact table."""
+    from plumline.session import run_dir
+    from plumline.streaming.landed import daily_refresh as run
+    base = run_dir(spark, "daily-refresh")
+    return run(spark, root, f"{base}/warehouse", f"{base}/checkpoint")
+
+
+def public_snapshot_job(spark: SparkSession, root: str, out_root: str,
+                        warehouse_root: str) -> DataFrame:
+    """Public snapshot job: resolve handles, snapshot channels and their recent uploads,
+    write both as CSV (newest video first) and stage both tables.
+
+    Unresolved handles are written to an errors folder beside the snapshot.
+    Returns the video snapshot.
+    """
+    from plumline.plans import export as ex
+    from plumline.sources.warehouse import Warehouse
+    land = Landing(spark, root)
+    resolved = vi.resolve_channels(land.channel_responses, land.handle_searches)
+    channels = resolved.where(resolved.channel_id.isNotNull()).select("channel_id").distinct()
+    snapshot = vi.channel_snapshot(land.channel_responses, PULLED_AT).join(channels,
+                                                                         "channel_id")
+    videos = public_snapshot(spark, root)
+    tag = ex.run_tag()
+    ex.write_csv_table(snapshot, f"{out_root}/{tag}/channel_snapshot")
+    ex.write_csv_table(videos.orderBy(videos.published_at.desc_nulls_last(), "video_id"),
+                       f"{out_root}/{tag}/video_snapshot")
+    ex.write_csv_table(vi.unresolved_handles(resolved), f"{out_root}/{tag}/unresolved_handles")
+    staging = Warehouse(spark, f"{warehouse_root}/staging")
+    staging.write("channel_snapshot", snapshot)
+    staging.write("video_snapshot", videos)
+    return staging.read("video_snapshot")
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse rows breaking declared rules, over the tables built from the landings.
+
+    The tables are first written to a warehouse in the shared folder, so each
+    is computed once however many rules read it.
+    """
+    from plumline.plans import backfill as bf
+    from plumline.plans import quality as qa
+    from plumline.session import run_dir
+    from plumline.sources.warehouse import Warehouse
+    land = Landing(spark, root)
+    videos = vi.video_dim(land.video_pages)
+    pages = land.report_pages
+    tables = {
+        "dim_date": cal.date_dim(videos, AS_OF),
+        "dim_channel": vi.channel_dim(land.channel_responses),
+        "dim_video": videos,
+        "dim_content_length": cal.content_length_dim(spark),
+        "fact_youtube_video_daily": vi.enrich_video_facts(vi.video_daily_metrics(pages), videos),
+        "fact_youtube_channel_daily": bf.channel_fact_rows(vi.channel_daily_metrics(pages)),
+        **{k: v for k, v in email_tables(spark, root).items() if k != "email_date_dim"},
+    }
+    wh = Warehouse(spark, run_dir(spark, "constraint-check"))
+    for name, df in tables.items():
+        wh.write(name, df)
+    return qa.constraint_violations({name: wh.read(name) for name in tables})
