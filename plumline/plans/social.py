@@ -219,5 +219,72 @@ def cross_platform_daily(spark, start: dt.date, end: dt.date, channel_daily: Dat
                                  "outreach_invites"]])
 
 
-# DuckDB SQL stating the daily social tables, over the landed table as a view.
-STATED_SQL: dict[str, str] = {}
+# DuckDB SQL stating the daily tables, over the landed tables as views.  Each
+# keeps the newest landing per key with a window, an independent formulation
+# of the max_by aggregation above.
+_NEWEST = """
+  SELECT *, row_number() OVER (PARTITION BY {key}
+                               ORDER BY landed_at DESC, landing_id DESC) AS newest
+  FROM {table} WHERE {where}"""
+_DAY_KEY = "CAST(strftime({0}, '%Y%m%d') AS INTEGER)"
+_WHOLE_COMMENTS = "CASE WHEN regexp_matches(trim(comments), '^-?[0-9]+$') " \
+                  "THEN CAST(trim(comments) AS BIGINT) END"
+
+LINKEDIN_POST_DAILY_SQL = f"""
+WITH n AS ({_NEWEST.format(key="post_ext_id, metric_date", table="social_metrics",
+                           where="platform = 'linkedin' AND grain = 'post'")})
+SELECT account_ext_id, post_ext_id, {_DAY_KEY.format("metric_date")} AS date_id,
+       impressions, reach, clicks, likes, {_WHOLE_COMMENTS} AS comments, shares, reposts,
+       coalesce(likes, 0) + coalesce({_WHOLE_COMMENTS}, 0) + coalesce(shares, 0)
+         + coalesce(reposts, 0) + coalesce(clicks, 0) AS engagements_total,
+       profile_views_from_post
+FROM n WHERE newest = 1"""
+
+FACEBOOK_POST_DAILY_SQL = f"""
+WITH n AS ({_NEWEST.format(key="post_ext_id, metric_date", table="social_metrics",
+                           where="platform = 'facebook' AND grain = 'post'")})
+SELECT account_ext_id AS page_ext_id, post_ext_id, {_DAY_KEY.format("metric_date")} AS date_id,
+       impressions AS post_impressions, reach AS post_reach, clicks AS post_clicks,
+       reactions AS post_reactions_total, {_WHOLE_COMMENTS} AS post_comments,
+       shares AS post_shares,
+       coalesce(reactions, 0) + coalesce({_WHOLE_COMMENTS}, 0) + coalesce(shares, 0)
+         + coalesce(clicks, 0) AS post_engagements_total
+FROM n WHERE newest = 1"""
+
+LINKEDIN_ACCOUNT_DAILY_SQL = f"""
+WITH n AS ({_NEWEST.format(key="account_ext_id, metric_date", table="social_metrics",
+                           where="platform = 'linkedin' AND grain = 'account'")})
+SELECT account_ext_id, {_DAY_KEY.format("metric_date")} AS date_id, followers_total,
+       followers_total - lag(followers_total) OVER (PARTITION BY account_ext_id
+                                                    ORDER BY metric_date) AS followers_net_change,
+       profile_views
+FROM n WHERE newest = 1"""
+
+FACEBOOK_PAGE_DAILY_SQL = f"""
+WITH n AS ({_NEWEST.format(key="account_ext_id, metric_date", table="social_metrics",
+                           where="platform = 'facebook' AND grain = 'account'")})
+SELECT account_ext_id AS page_ext_id, {_DAY_KEY.format("metric_date")} AS date_id,
+       followers_total AS page_followers_total,
+       followers_total - lag(followers_total) OVER (PARTITION BY account_ext_id
+                                                    ORDER BY metric_date)
+         AS page_followers_netchange,
+       profile_views
+FROM n WHERE newest = 1"""
+
+OUTREACH_CAMPAIGN_DAILY_SQL = f"""
+WITH n AS ({_NEWEST.format(key="campaign_ext_id, activity_date", table="outreach_activity",
+                           where="TRUE")})
+SELECT account_ext_id, campaign_ext_id, {_DAY_KEY.format("activity_date")} AS date_id,
+       invites_sent, invites_accepted, messages_sent, messages_responded, profiles_viewed,
+       positive_replies, negative_replies,
+       CASE WHEN invites_sent != 0 THEN invites_accepted / invites_sent END AS acceptance_rate,
+       CASE WHEN messages_sent != 0 THEN messages_responded / messages_sent END AS response_rate
+FROM n WHERE newest = 1"""
+
+STATED_SQL: dict[str, str] = {
+    "linkedin_post_daily": LINKEDIN_POST_DAILY_SQL,
+    "facebook_post_daily": FACEBOOK_POST_DAILY_SQL,
+    "linkedin_account_daily": LINKEDIN_ACCOUNT_DAILY_SQL,
+    "facebook_page_daily": FACEBOOK_PAGE_DAILY_SQL,
+    "outreach_campaign_daily": OUTREACH_CAMPAIGN_DAILY_SQL,
+}
