@@ -329,6 +329,16 @@ def landing_quarantine(report_pages: DataFrame) -> DataFrame:
     return failed.unionByName(flagged.where(F.col("reason").isNotNull()))
 
 
+def split_report_rows(report_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(quarantined rows, clean report rows): validation reasons, and the report rows
+    of every element that passed (failed calls and flagged rows left out)."""
+    quarantine = landing_quarantine(report_pages)
+    flagged = quarantine.where(F.col("row_no").isNotNull()).select("landing_id", "row_no")
+    clean = report_rows(clean_report_pages(report_pages)).join(
+        flagged, ["landing_id", "row_no"], "left_anti")
+    return quarantine, clean
+
+
 def clean_report_pages(report_pages: DataFrame) -> DataFrame:
     """Responses that carry a body; failed calls are left to the quarantine table."""
     return report_pages.where(F.col("body").isNotNull())

@@ -188,8 +188,19 @@ def report_restatements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landing_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Landed report rows that fail validation, with a reason."""
-    return vi.landing_quarantine(Landing(spark, root).report_pages)
+    """Landed report rows that fail validation, with a reason.
+
+    Runs the validation job into a fresh warehouse in the shared folder: the
+    quarantined rows go to their own table and only clean report rows are
+    staged.  Returns the quarantine table.
+    """
+    from plumline.session import run_dir
+    from plumline.sources.warehouse import Warehouse
+    wh = Warehouse(spark, run_dir(spark, "report-validation"))
+    quarantine, clean = vi.split_report_rows(Landing(spark, root).report_pages)
+    wh.write("report_quarantine", quarantine)
+    wh.write("report_rows_staged", clean)
+    return wh.read("report_quarantine")
 
 
 def channel_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +229,7 @@ def newest_videos(spark: SparkSession, root: str) -> DataFrame:
     return vi.newest_videos(Landing(spark, root).video_pages)
 
 
-def public_snapshot(spark: SparkSession, root: str) -> DataFrame:
+def public_snapshot_videos(spark: SparkSession, root: str) -> DataFrame:
     """Recent uploads of every resolved channel, described (the snapshot's video table)."""
     land = Landing(spark, root)
     resolved = vi.resolve_channels(land.channel_responses, land.handle_searches)
@@ -488,7 +499,7 @@ def public_snapshot_job(spark: SparkSession, root: str, out_root: str,
     channels = resolved.where(resolved.channel_id.isNotNull()).select("channel_id").distinct()
     snapshot = vi.channel_snapshot(land.channel_responses, PULLED_AT).join(channels,
                                                                          "channel_id")
-    videos = public_snapshot(spark, root)
+    videos = public_snapshot_videos(spark, root)
     tag = ex.run_tag()
     ex.write_csv_table(snapshot, f"{out_root}/{tag}/channel_snapshot")
     ex.write_csv_table(videos.orderBy(videos.published_at.desc_nulls_last(), "video_id"),
@@ -526,3 +537,10 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     for name, df in tables.items():
         wh.write(name, df)
     return qa.constraint_violations({name: wh.read(name) for name in tables})
+
+
+def public_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Public snapshot job run into a fresh folder; returns the staged video snapshot."""
+    from plumline.session import run_dir
+    base = run_dir(spark, "public-snapshot")
+    return public_snapshot_job(spark, root, f"{base}/export", f"{base}/warehouse")
