@@ -62,7 +62,8 @@ def pending_work(eligible: DataFrame, ledger: DataFrame) -> DataFrame:
     done = (ledger.where(F.col("state") == "done")
             .select("channel_id", "chunk_key", "video_id").distinct())
     return (eligible.join(merged, ["channel_id", "chunk_key"], "left_anti")
-            .join(done, ["channel_id", "chunk_key", "video_id"], "left_anti"))
+            .join(done, ["channel_id", "chunk_key", "video_id"], "left_anti")
+            .select(*eligible.columns))
 
 
 def pending_chunks(chunks: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -169,11 +170,18 @@ class VideoBackfill:
         }
         out = {}
         for name, source in fresh.items():
-            target = self.wh.read(name, source.schema)
-            self.wh.write(name, upsert(target, source, DIMENSION_KEYS[name]))
+            self._merge(name, source, lambda t, s, n=name: upsert(t, s, DIMENSION_KEYS[n]))
             out[name] = self.wh.read(name)
         return out
 
+    def _merge(self, name: str, source: DataFrame, merge) -> None:
+        """Upsert ``source`` into table ``name``; a table with no version yet takes the
+        source as it is (the sources built here hold each key once)."""
+        if self.wh.exists(name):
+            self.wh.write(name, merge(self.wh.read(name, source.schema), source))
+        else:
+            self.wh.write(name, source)
+
     def plan(self, dims: dict[str, DataFrame], chunk_filter: Column | None = None):
         """Chunks, eligible videos and the pending part of both."""
         windows = cal.backfill_window(dims["dim_channel"], dims["dim_video"], self.as_of)
@@ -198,11 +206,9 @@ class VideoBackfill:
             pages = self.land.report_pages
             source = chunk_video_facts(vi.video_daily_rows(pages), dims["dim_video"],
                                        todo_chunks, todo_videos)
-            target = self.wh.read(VIDEO_FACTS, VIDEO_FACT_SCHEMA)
-            self.wh.write(VIDEO_FACTS, upsert_video_daily(target, source))
+            self._merge(VIDEO_FACTS, source, upsert_video_daily)
             channel_source = chunk_channel_facts(vi.channel_daily_metrics(pages), todo_chunks)
-            channel_target = self.wh.read(CHANNEL_FACTS, CHANNEL_FACT_SCHEMA)
-            self.wh.write(CHANNEL_FACTS, upsert_channel_daily(channel_target, channel_source))
+            self._merge(CHANNEL_FACTS, channel_source, upsert_channel_daily)
             # Facts are stored; only now is the work recorded as finished.
             self.wh.write(LEDGER, record_progress(ledger, todo_videos, todo_chunks))
         todo_chunks.unpersist()

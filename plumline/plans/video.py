@@ -23,7 +23,7 @@ from plumline.operators.aggregates import weighted_mean
 from plumline.operators.latest import latest_by
 from plumline.operators.ranking import two_sided_ranks
 from plumline.operators.sequence import number_within_pages
-from plumline.sources.landed import distinct_landings
+from plumline.sources.landed import distinct_landings, spread
 
 # Metric headers of each report family, as the analytics API names them.
 CORE_METRICS = ["views", "estimatedMinutesWatched", "averageViewDuration",
@@ -72,7 +72,7 @@ def _report_row_elements(report_pages: DataFrame, metrics: list[str],
                                             "video_id", "family")) -> DataFrame:
     """One row per element of ``body.rows`` with ids, ``row_no``, ``day`` and the
     wanted metric texts (``_row`` is kept for callers that need every value)."""
-    pages = report_pages.where(F.col("body.rows").isNotNull())
+    pages = spread(report_pages.where(F.col("body.rows").isNotNull()))
     slots = _header_slots(pages, ["day", "video", *metrics], list(keep))
     rows = slots.select(*keep, *[_slot(h) for h in ["day", "video", *metrics]],
                         F.posexplode("_rows").alias("_idx", "_row"))
@@ -87,7 +87,7 @@ def _report_row_elements(report_pages: DataFrame, metrics: list[str],
 
 def report_values(report_pages: DataFrame) -> DataFrame:
     """:func:`report_rows` plus each value's ``landed_at``."""
-    pages = distinct_landings(report_pages).where(F.col("body.rows").isNotNull())
+    pages = spread(distinct_landings(report_pages).where(F.col("body.rows").isNotNull()))
     names = _header_names()
     slots = pages.select(
         "landing_id", "landed_at", "channel_id", "video_id", "family",
