@@ -1,10 +1,26 @@
 """Two-sided leaderboards: dense ranks from the top and from the bottom.
 
 Wide metric rows are unpivoted to (metric_name, metric_value), NULL and NaN
-values are dropped, and each (group, metric) is ranked once.  The descending
-dense rank follows from the ascending one (``max rank - rank + 1``), so one
-sort per partition serves both directions.  Values that agree after rounding
-to 10 decimal places tie, so summation order cannot split a tie.
+values are dropped, and each board (group, metric) is ranked both ways.
+Values that agree after rounding to 10 decimal places tie, so summation
+order cannot split a tie.
+
+No board is ever sorted whole in one task, because one account may own a
+large share of all rows:
+
+1. rows are reduced to the board's distinct values (aggregated on the map
+   side, so a value shared by many rows crosses the shuffle once per task);
+2. the ``keep`` smallest and largest distinct values are found first within
+   hash buckets of the value, then over the at most ``2 * keep * buckets``
+   survivors of each board.  A value among the board's ``keep`` smallest is
+   among the ``keep`` smallest of its bucket, so this is exact;
+3. the board's count of distinct values turns an exact rank from one end
+   into the rank from the other end;
+4. rows are joined back to their value's ranks on (board, value).
+
+Steps 1 and 4 both read the board input, so it is written once, as Parquet
+in a fresh folder of the cluster's shared folder, and read back: the rollup
+behind a board is computed once, and the lineage is cut there.
 """
 
 from __future__ import annotations
@@ -14,30 +30,65 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plumline.session import run_dir
+
 TIE_PLACES = 10
+VALUE_BUCKETS = 64
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                    carried: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL matches NULL; adds ``carried`` from ``right``."""
+    lhs, rhs = left.alias("_l"), right.alias("_r")
+    cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
+    return lhs.join(rhs, cond).select("_l.*", *[F.col(f"_r.{c}") for c in carried])
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a fresh folder in the shared folder and read back."""
+    path = run_dir(df.sparkSession, "board-input")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def two_sided_ranks(df: DataFrame, group_cols: Sequence[str], entity_cols: Sequence[str],
                     metrics: Sequence[str], keep: int = 10,
-                    metric_names: dict[str, str] | None = None) -> DataFrame:
+                    metric_names: dict[str, str] | None = None,
+                    buckets: int = VALUE_BUCKETS) -> DataFrame:
     """Rank entities within each group on every metric, both ways.
 
     Returns ``group_cols + entity_cols + metric_name, metric_value (double),
-    rank_desc, rank_asc`` for rows with either rank at most ``keep``; ties can
+    rank_asc, rank_desc`` for rows with either rank at most ``keep``; ties can
     make a board longer than ``2 * keep``.  ``metric_names`` renames metrics in
     the output (e.g. a column ``click_to_open_rate`` reported as ``cto_rate``).
+    NULL group values form their own group.
     """
     names = metric_names or {}
     ids = [*group_cols, *entity_cols]
-    wide = df.select(*ids, *[F.col(m).cast("double").alias(names.get(m, m)) for m in metrics])
+    wide = _stored(df.select(*ids, *[F.col(m).cast("double").alias(names.get(m, m))
+                                     for m in metrics]))
     long = wide.unpivot(ids, [names.get(m, m) for m in metrics], "metric_name", "metric_value")
-    long = long.where(F.col("metric_value").isNotNull() & ~F.isnan("metric_value"))
-    tie = F.round(F.col("metric_value"), TIE_PLACES)
-    part = Window.partitionBy(*group_cols, "metric_name")
-    ranked = (long.withColumn("_tie", tie)
-              .withColumn("rank_asc", F.dense_rank().over(part.orderBy("_tie")))
-              .withColumn("rank_desc",
-                          (F.max("rank_asc").over(part) - F.col("rank_asc") + 1).cast("int"))
-              .withColumn("rank_asc", F.col("rank_asc").cast("int"))
-              .drop("_tie"))
-    return ranked.where((F.col("rank_desc") <= keep) | (F.col("rank_asc") <= keep))
+    long = (long.where(F.col("metric_value").isNotNull() & ~F.isnan("metric_value"))
+            .withColumn("_tie", F.round(F.col("metric_value"), TIE_PLACES)))
+    board = [*group_cols, "metric_name"]
+
+    values = long.select(*board, "_tie").distinct()
+    distinct_count = values.groupBy(*board).agg(F.count(F.lit(1)).alias("_n"))
+
+    def ends(frame: DataFrame, part: list[str]) -> DataFrame:
+        w = Window.partitionBy(*part)
+        return (frame.withColumn("_up", F.row_number().over(w.orderBy("_tie")))
+                .withColumn("_down", F.row_number().over(w.orderBy(F.desc("_tie"))))
+                .where((F.col("_up") <= keep) | (F.col("_down") <= keep)))
+
+    bucketed = values.withColumn("_b", F.pmod(F.xxhash64("_tie"), F.lit(buckets)))
+    survivors = ends(bucketed, [*board, "_b"]).select(*board, "_tie")
+    candidates = _null_safe_join(ends(survivors, board), distinct_count, board, ["_n"])
+    value_ranks = candidates.select(
+        *board, "_tie",
+        F.when(F.col("_up") <= keep, F.col("_up"))
+        .otherwise(F.col("_n") - F.col("_down") + 1).cast("int").alias("rank_asc"),
+        F.when(F.col("_down") <= keep, F.col("_down"))
+        .otherwise(F.col("_n") - F.col("_up") + 1).cast("int").alias("rank_desc"))
+    ranked = _null_safe_join(long, value_ranks, [*board, "_tie"], ["rank_asc", "rank_desc"])
+    return ranked.select(*ids, "metric_name", "metric_value", "rank_asc", "rank_desc")

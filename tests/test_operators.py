@@ -62,6 +62,42 @@ def test_two_sided_ranks_cut_and_ties(spark):
     assert top[0]["e"] == "e24" and top[0]["rank_asc"] == 25
 
 
+def _brute_force_ranks(data, keep):
+    boards = {}
+    for g, e, m1, m2 in data:
+        for name, v in (("m1", m1), ("m2", m2)):
+            if v is None or v != v:
+                continue
+            boards.setdefault((g, name), []).append((e, v))
+    out = set()
+    for (g, name), items in boards.items():
+        ordered = sorted({round(v, 10) for _, v in items})
+        for e, v in items:
+            asc = ordered.index(round(v, 10)) + 1
+            desc = len(ordered) - asc + 1
+            if asc <= keep or desc <= keep:
+                out.add((g, e, name, v, asc, desc))
+    return out
+
+
+def test_two_sided_ranks_match_a_brute_force_on_a_hot_board(spark):
+    rng = random.Random(11)
+    data = []
+    # One group holds most rows, with many repeated values; a NULL group is its own board.
+    for g, n in (("hot", 3000), ("small", 15), (None, 12), ("one", 1)):
+        for i in range(n):
+            m1 = float(rng.randint(0, 400)) if rng.random() > 0.05 else None
+            m2 = rng.choice([0.0, 1.5, float("nan"), rng.random() * 100])
+            data.append((g, f"e{i}", m1, m2))
+    df = spark.createDataFrame(data, "g string, e string, m1 double, m2 double")
+    for buckets in (1, 3, 64):
+        got = two_sided_ranks(df, ["g"], ["e"], ["m1", "m2"], keep=10, buckets=buckets)
+        have = {(r["g"], r["e"], r["metric_name"], r["metric_value"], r["rank_asc"],
+                 r["rank_desc"]) for r in got.collect()}
+        assert got.count() == len(have)
+        assert have == _brute_force_ranks(data, 10)
+
+
 def test_upsert_overwrites_with_nulls_keeps_target_only_rows_and_insert_only(spark):
     target = spark.createDataFrame([(1, 5, 4, "t"), (2, 7, 1, "keep")],
                                    "k int, views int, unique_views int, note string")
