@@ -2,7 +2,8 @@
 
 The backfill upserts the four dimensions (channel, video, calendar, content
 length), then the daily video and channel facts of every month chunk not yet
-merged, as one plan per table over all pending months.  Progress is a ledger
+merged, as one plan per table over all pending months.  Facts are stored by month, and a run rewrites only the months
+of its pending chunks.  Progress is a ledger
 table of (channel_id, chunk_key, video_id, state) rows: ``done`` per finished
 video of a chunk and ``merged`` (with NULL ``video_id``) per stored chunk.
 Ledger rows are written only after the facts they describe are stored, so a
@@ -23,7 +24,7 @@ from plumline.operators.upsert import upsert
 from plumline.plans import calendar as cal
 from plumline.plans import video as vi
 from plumline.sources.landed import Landing
-from plumline.sources.warehouse import Warehouse
+from plumline.sources.warehouse import MONTH, Warehouse
 
 LEDGER = "backfill_ledger"
 LEDGER_SCHEMA = "channel_id STRING, chunk_key STRING, video_id STRING, state STRING"
@@ -50,6 +51,16 @@ DIMENSION_KEYS = {
 }
 
 
+def month_id(date_id: str = "date_id") -> Column:
+    """``yyyymm`` of a ``yyyymmdd`` date key: the month a fact row is stored under."""
+    return F.floor(F.col(date_id) / 100).cast("int")
+
+
+def date_month_id(date_col: str) -> Column:
+    """``yyyymm`` of a date column."""
+    return F.floor(date_key(date_col) / 100).cast("int")
+
+
 # ---------------------------------------------------------------- work selection
 
 def pending_work(eligible: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -182,6 +193,17 @@ class VideoBackfill:
         else:
             self.wh.write(name, source)
 
+    def _merge_months(self, name: str, schema: str, source: DataFrame, merge,
+                      months: list[int]) -> None:
+        """Upsert ``source`` (rows of ``months`` only) into fact table ``name``.
+
+        Only those months of the target are read, and only they are written,
+        as the table's next version; every other month stays where it is.
+        """
+        stored = set(self.wh.month_versions(name)) & set(months)
+        merged = merge(self.wh.read_months(name, schema, months), source) if stored else source
+        self.wh.write_months(name, merged.withColumn(MONTH, month_id()))
+
     def plan(self, dims: dict[str, DataFrame], chunk_filter: Column | None = None):
         """Chunks, eligible videos and the pending part of both."""
         windows = cal.backfill_window(dims["dim_channel"], dims["dim_video"], self.as_of)
@@ -203,12 +225,17 @@ class VideoBackfill:
         _, _, todo_chunks, todo_videos, ledger = self.plan(dims, chunk_filter)
         todo_chunks = todo_chunks.cache()
         if not todo_chunks.isEmpty():
+            # Chunks are calendar months, so this list is bounded by the calendar.
+            months = [r[0] for r in
+                      todo_chunks.select(date_month_id("chunk_start")).distinct().collect()]
             pages = self.land.report_pages
             source = chunk_video_facts(vi.video_daily_rows(pages), dims["dim_video"],
                                        todo_chunks, todo_videos)
-            self._merge(VIDEO_FACTS, source, upsert_video_daily)
+            self._merge_months(VIDEO_FACTS, VIDEO_FACT_SCHEMA, source, upsert_video_daily,
+                               months)
             channel_source = chunk_channel_facts(vi.channel_daily_metrics(pages), todo_chunks)
-            self._merge(CHANNEL_FACTS, channel_source, upsert_channel_daily)
+            self._merge_months(CHANNEL_FACTS, CHANNEL_FACT_SCHEMA, channel_source,
+                               upsert_channel_daily, months)
             # Facts are stored; only now is the work recorded as finished.
             self.wh.write(LEDGER, record_progress(ledger, todo_videos, todo_chunks))
         todo_chunks.unpersist()

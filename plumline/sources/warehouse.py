@@ -6,6 +6,11 @@ the table; a version counts once Spark's commit has written its
 updates a table therefore never overwrites a path its own plan is still
 reading, and a job that dies half-way leaves the previous version current.
 Old versions are kept; nothing here deletes data.
+
+Large fact tables are written by month instead (:meth:`Warehouse.write_months`):
+a version then holds only the months it rewrites, as ``month_id=<yyyymm>``
+folders, and readers take each month from the newest version holding it.
+An upsert that touches three months writes three months, not the table.
 """
 
 from __future__ import annotations
@@ -13,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+MONTH = "month_id"
+
 
 class Warehouse:
     """Versioned Parquet tables under ``root`` (any Hadoop-compatible path)."""
@@ -41,6 +48,21 @@ class Warehouse:
                     found.append(int(leaf[1:]))
         return sorted(found)
 
+    def _months_in(self, path: str) -> list[int]:
+        """Months stored in one version folder (none for a table not written by month)."""
+        fs, base = self._fs_path(path)
+        prefix = f"{MONTH}="
+        return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(base)
+                      if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+    def month_versions(self, name: str) -> dict[int, int]:
+        """For a table written by month: each month's newest complete version."""
+        newest = {}
+        for version in self.versions(name):
+            for month in self._months_in(self.location(name, version)):
+                newest[month] = version
+        return newest
+
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
@@ -54,11 +76,33 @@ class Warehouse:
             if schema is None:
                 raise FileNotFoundError(f"warehouse table {name!r} has no version under {self.root}")
             return self.spark.createDataFrame([], schema)
+        if self._months_in(self.location(name, versions[-1])):
+            return self.read_months(name, schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.location(name, versions[-1]))
 
+    def read_months(self, name: str, schema: StructType | str | None,
+                    months: list[int] | None = None) -> DataFrame:
+        """A table written by month, limited to ``months`` when given.
+
+        Each month is read from its newest version only, so untouched months
+        are never listed or scanned.  An empty frame of ``schema`` when none
+        of the months is stored.
+        """
+        newest = self.month_versions(name)
+        wanted = sorted(newest) if months is None else sorted(set(months) & set(newest))
+        if not wanted:
+            if schema is None:
+                raise FileNotFoundError(f"warehouse table {name!r} holds none of {months}")
+            return self.spark.createDataFrame([], schema)
+        paths = [f"{self.location(name, newest[m])}/{MONTH}={m}" for m in wanted]
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the table's next version and return its number.
 
@@ -72,3 +116,11 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.location(name, version))
         return version
+
+    def write_months(self, name: str, df: DataFrame) -> int:
+        """Write ``df``, which carries ``month_id``, as the next version laid out by month.
+
+        ``df`` must hold the complete new content of every month it holds;
+        months it does not hold keep their earlier versions.
+        """
+        return self.write(name, df, partition_by=[MONTH])
