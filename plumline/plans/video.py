@@ -85,9 +85,16 @@ def _report_row_elements(report_pages: DataFrame, metrics: list[str],
         *[F.expr(_at(m)).alias(m) for m in metrics])
 
 
-def report_values(report_pages: DataFrame) -> DataFrame:
-    """:func:`report_rows` plus each value's ``landed_at``."""
-    pages = spread(distinct_landings(report_pages).where(F.col("body.rows").isNotNull()))
+def report_values(report_pages: DataFrame, once_per_landing: bool = True) -> DataFrame:
+    """:func:`report_rows` plus each value's ``landed_at``.
+
+    With ``once_per_landing`` off, copies of a landing are kept.  Callers that
+    group by landing, or keep the newest landing per key, collapse the copies
+    themselves and so skip a shuffle of the raw responses.
+    """
+    if once_per_landing:
+        report_pages = distinct_landings(report_pages)
+    pages = spread(report_pages.where(F.col("body.rows").isNotNull()))
     names = _header_names()
     slots = pages.select(
         "landing_id", "landed_at", "channel_id", "video_id", "family",
@@ -265,7 +272,8 @@ def enrich_rows(daily: DataFrame, video_dim: DataFrame) -> DataFrame:
 def report_restatements(rows: DataFrame) -> DataFrame:
     """Report values that a later landing changed, with first and latest values.
 
-    ``rows`` are :func:`report_values` (report rows with ``landed_at``).
+    ``rows`` are :func:`report_values` (report rows with ``landed_at``);
+    copies of a landing may be present, since values are grouped per landing.
 
     The value key is (channel, video, family, day, metric), NULL videos
     matching each other; within a landing its last row counts.  Rows are
@@ -305,7 +313,7 @@ def landing_quarantine(report_pages: DataFrame) -> DataFrame:
     ``bad_value`` (a metric value that is NULL, empty or not a plain decimal).
     Clean rows are not returned.
     """
-    pages = distinct_landings(report_pages)
+    pages = report_pages
     failed = pages.where(F.col("body").isNull()).select(
         "landing_id", F.lit(None).cast("int").alias("row_no"), "channel_id", "video_id",
         "family", F.lit("no_body").alias("reason"))
@@ -326,17 +334,24 @@ def landing_quarantine(report_pages: DataFrame) -> DataFrame:
               .when(F.size(n) > 0, F.when(bad_value, "bad_value")))
     flagged = rows.select("landing_id", (F.col("_idx") + 1).cast("int").alias("row_no"),
                           "channel_id", "video_id", "family", reason.alias("reason"))
-    return failed.unionByName(flagged.where(F.col("reason").isNotNull()))
+    # Copies of a landing flag the same rows; they are removed from the few
+    # flagged rows rather than from the raw responses.
+    return failed.unionByName(flagged.where(F.col("reason").isNotNull())).distinct()
 
 
 def split_report_rows(report_pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(quarantined rows, clean report rows): validation reasons, and the report rows
     of every element that passed (failed calls and flagged rows left out)."""
     quarantine = landing_quarantine(report_pages)
+    return quarantine, passed_report_rows(report_pages, quarantine)
+
+
+def passed_report_rows(report_pages: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Report rows of every element not in ``quarantine`` (a stored
+    :func:`landing_quarantine` result, so validation is not repeated)."""
     flagged = quarantine.where(F.col("row_no").isNotNull()).select("landing_id", "row_no")
-    clean = report_rows(clean_report_pages(report_pages)).join(
+    return report_rows(clean_report_pages(report_pages)).join(
         flagged, ["landing_id", "row_no"], "left_anti")
-    return quarantine, clean
 
 
 def clean_report_pages(report_pages: DataFrame) -> DataFrame:

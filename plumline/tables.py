@@ -184,7 +184,8 @@ def enrich_video_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def report_restatements(spark: SparkSession, root: str) -> DataFrame:
     """Report values that later landings restated."""
-    return vi.report_restatements(vi.report_values(Landing(spark, root).report_pages))
+    return vi.report_restatements(vi.report_values(Landing(spark, root).report_pages,
+                                                   once_per_landing=False))
 
 
 def landing_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -197,10 +198,11 @@ def landing_quarantine(spark: SparkSession, root: str) -> DataFrame:
     from plumline.session import run_dir
     from plumline.sources.warehouse import Warehouse
     wh = Warehouse(spark, run_dir(spark, "report-validation"))
-    quarantine, clean = vi.split_report_rows(Landing(spark, root).report_pages)
-    wh.write("report_quarantine", quarantine)
-    wh.write("report_rows_staged", clean)
-    return wh.read("report_quarantine")
+    pages = Landing(spark, root).report_pages
+    wh.write("report_quarantine", vi.landing_quarantine(pages))
+    quarantine = wh.read("report_quarantine")
+    wh.write("report_rows_staged", vi.passed_report_rows(pages, quarantine))
+    return quarantine
 
 
 def channel_snapshot(spark: SparkSession, root: str) -> DataFrame:

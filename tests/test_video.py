@@ -166,9 +166,11 @@ def test_quarantine_reasons(spark, root):
             else:
                 continue
             want.add((page["landing_id"], i, reason))
-    got = {(r["landing_id"], r["row_no"], r["reason"]) for r in
-           rows(T.landing_quarantine(spark, root))}
+    result = rows(T.landing_quarantine(spark, root))
+    got = {(r["landing_id"], r["row_no"], r["reason"]) for r in result}
     assert got == want
+    # Copies of a landing are reported once.
+    assert len(result) == len(want)
 
 
 def test_video_dim_fields(spark, root):
