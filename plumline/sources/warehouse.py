@@ -33,34 +33,40 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
+    def _glob(self, pattern: str) -> list:
+        """Statuses of the paths matching ``pattern`` (one listing call per level)."""
+        fs, path = self._fs_path(pattern)
+        return list(fs.globStatus(path) or [])
+
+    @staticmethod
+    def _version_of(folder: str) -> int | None:
+        return int(folder[1:]) if folder.startswith("v") and folder[1:].isdigit() else None
+
     def versions(self, name: str) -> list[int]:
-        """Complete versions of a table, oldest first."""
-        fs, base = self._fs_path(f"{self.root}/{name}")
-        if not fs.exists(base):
-            return []
-        found = []
-        jvm = self.spark.sparkContext._jvm
-        for status in fs.listStatus(base):
-            leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith("v") and leaf[1:].isdigit():
-                marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    found.append(int(leaf[1:]))
-        return sorted(found)
+        """Complete versions of a table, oldest first (those with a ``_SUCCESS`` marker)."""
+        found = {self._version_of(st.getPath().getParent().getName())
+                 for st in self._glob(f"{self.root}/{name}/v*/_SUCCESS")}
+        return sorted(v for v in found if v is not None)
 
     def _months_in(self, path: str) -> list[int]:
         """Months stored in one version folder (none for a table not written by month)."""
-        fs, base = self._fs_path(path)
         prefix = f"{MONTH}="
-        return sorted(int(st.getPath().getName()[len(prefix):]) for st in fs.listStatus(base)
-                      if st.isDirectory() and st.getPath().getName().startswith(prefix))
+        return sorted(int(st.getPath().getName()[len(prefix):])
+                      for st in self._glob(f"{path}/{prefix}*") if st.isDirectory())
 
     def month_versions(self, name: str) -> dict[int, int]:
-        """For a table written by month: each month's newest complete version."""
-        newest = {}
-        for version in self.versions(name):
-            for month in self._months_in(self.location(name, version)):
-                newest[month] = version
+        """For a table written by month: each month's newest complete version.
+
+        Two glob listings cover every version, however many there are.
+        """
+        complete = set(self.versions(name))
+        prefix = f"{MONTH}="
+        newest: dict[int, int] = {}
+        for st in self._glob(f"{self.root}/{name}/v*/{prefix}*"):
+            version = self._version_of(st.getPath().getParent().getName())
+            if st.isDirectory() and version in complete:
+                month = int(st.getPath().getName()[len(prefix):])
+                newest[month] = max(newest.get(month, 0), version)
         return newest
 
     def exists(self, name: str) -> bool:
