@@ -82,7 +82,9 @@ class Warehouse:
             if schema is None:
                 raise FileNotFoundError(f"warehouse table {name!r} has no version under {self.root}")
             return self.spark.createDataFrame([], schema)
-        if self._months_in(self.location(name, versions[-1])):
+        # Any version holding months marks a table written by month (its newest
+        # version may hold none when an upsert had no rows).
+        if self.month_versions(name):
             return self.read_months(name, schema)
         reader = self.spark.read
         if schema is not None:

@@ -31,9 +31,17 @@ def test_resumed_backfill_equals_an_uninterrupted_one(spark, root, one_shot, scr
     resumed = bf.VideoBackfill(spark, root, scratch, T.AS_OF)
     resumed.run(chunk_filter=F.col("chunk_end") < F.lit(dt.date(2025, 1, 1)))
     partial_versions = resumed.wh.versions(bf.VIDEO_FACTS)
+    first_months = resumed.wh.month_versions(bf.VIDEO_FACTS)
+    assert first_months and max(first_months) < 202501
     again = rows(resumed.run(), FACT_KEY)
     assert again == facts
     assert len(resumed.wh.versions(bf.VIDEO_FACTS)) == len(partial_versions) + 1
+    # The resumed run wrote only the months of its own chunks.
+    newest = resumed.wh.month_versions(bf.VIDEO_FACTS)
+    latest = resumed.wh.versions(bf.VIDEO_FACTS)[-1]
+    rewritten = {m for m, v in newest.items() if v == latest}
+    assert rewritten and min(rewritten) >= 202501
+    assert {m: v for m, v in newest.items() if m < 202501} == first_months
     merged = resumed.wh.read(bf.LEDGER).where("state = 'merged'")
     assert merged.count() == merged.select("channel_id", "chunk_key").distinct().count()
     assert rows(resumed.wh.read(bf.CHANNEL_FACTS), ["channel_id", "date_id"]) == \

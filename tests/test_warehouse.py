@@ -33,3 +33,11 @@ def test_month_versions_replace_only_the_months_they_hold(spark, scratch):
     assert [r["k"] for r in february] == ["b", "d"]
     assert wh.read_months("facts", SCHEMA, [202412]).count() == 0
     assert wh.read_months("missing", SCHEMA, [202501]).count() == 0
+
+
+def test_a_version_without_rows_hides_no_month(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.write_months("facts", _by_month(spark.createDataFrame([("a", 20250105, 1)], SCHEMA)))
+    wh.write_months("facts", _by_month(spark.createDataFrame([], SCHEMA)))
+    assert wh.versions("facts") == [1, 2]
+    assert [r["k"] for r in rows(wh.read("facts", SCHEMA))] == ["a"]
