@@ -2,10 +2,12 @@
 
 The backfill upserts the four dimensions (channel, video, calendar, content
 length), then the daily video and channel facts of every month chunk not yet
-merged, as one plan per table over all pending months.  Facts are stored by month, and a run rewrites only the months
-of its pending chunks.  Progress is a ledger
-table of (channel_id, chunk_key, video_id, state) rows: ``done`` per finished
-video of a chunk and ``merged`` (with NULL ``video_id``) per stored chunk.
+merged, as one plan per table over all pending months.  Facts are stored by
+month, and a run rewrites only the months of its pending chunks.  Progress is
+a ledger table of (channel_id, chunk_key, video_id, state) rows: ``done`` per
+finished video of a chunk and ``merged`` (with NULL ``video_id``) per stored
+chunk.
+The ledger is append-only: each run adds the rows of the work it finished.
 Ledger rows are written only after the facts they describe are stored, so a
 run that stops at any point is resumed by running it again: finished chunks
 are skipped, and anything not recorded is recomputed and upserted again,
@@ -211,7 +213,7 @@ class VideoBackfill:
         if chunk_filter is not None:
             chunks = chunks.where(chunk_filter)
         eligible = cal.eligible_videos(chunks, dims["dim_video"], self.as_of)
-        ledger = self.wh.read(LEDGER, LEDGER_SCHEMA)
+        ledger = self.wh.read_appended(LEDGER, LEDGER_SCHEMA)
         return chunks, eligible, pending_chunks(chunks, ledger), pending_work(eligible, ledger), \
             ledger
 
@@ -237,6 +239,7 @@ class VideoBackfill:
             self._merge_months(CHANNEL_FACTS, CHANNEL_FACT_SCHEMA, channel_source,
                                upsert_channel_daily, months)
             # Facts are stored; only now is the work recorded as finished.
-            self.wh.write(LEDGER, record_progress(ledger, todo_videos, todo_chunks))
+            # Pending work excludes recorded work, so these rows are all new.
+            self.wh.append(LEDGER, progress_rows(todo_videos, todo_chunks))
         todo_chunks.unpersist()
         return self.wh.read(VIDEO_FACTS, VIDEO_FACT_SCHEMA)

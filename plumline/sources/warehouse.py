@@ -11,6 +11,8 @@ Large fact tables are written by month instead (:meth:`Warehouse.write_months`):
 a version then holds only the months it rewrites, as ``month_id=<yyyymm>``
 folders, and readers take each month from the newest version holding it.
 An upsert that touches three months writes three months, not the table.
+Append-only tables (:meth:`Warehouse.append`) keep each version's new rows
+only, and readers take all versions together.
 """
 
 from __future__ import annotations
@@ -125,6 +127,18 @@ class Warehouse:
         writer.parquet(self.location(name, version))
         return version
 
+    def append(self, name: str, df: DataFrame) -> int:
+        """Add ``df``'s rows to an append-only table, as its next version."""
+        return self.write(name, df)
+
+    def read_appended(self, name: str, schema: StructType | str) -> DataFrame:
+        """Every row of an append-only table: all complete versions together."""
+        versions = self.versions(name)
+        if not versions:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(
+            *[self.location(name, v) for v in versions])
+
     def write_months(self, name: str, df: DataFrame) -> int:
         """Write ``df``, which carries ``month_id``, as the next version laid out by month.
 

@@ -392,7 +392,7 @@ def record_progress(spark: SparkSession, root: str) -> DataFrame:
     from plumline.session import run_dir
     job = VideoBackfill(spark, root, run_dir(spark, "video-backfill"), AS_OF)
     job.run()
-    return job.wh.read(LEDGER, LEDGER_SCHEMA)
+    return job.wh.read_appended(LEDGER, LEDGER_SCHEMA)
 
 
 def email_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

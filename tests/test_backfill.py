@@ -42,7 +42,7 @@ def test_resumed_backfill_equals_an_uninterrupted_one(spark, root, one_shot, scr
     rewritten = {m for m, v in newest.items() if v == latest}
     assert rewritten and min(rewritten) >= 202501
     assert {m: v for m, v in newest.items() if m < 202501} == first_months
-    merged = resumed.wh.read(bf.LEDGER).where("state = 'merged'")
+    merged = resumed.wh.read_appended(bf.LEDGER, bf.LEDGER_SCHEMA).where("state = 'merged'")
     assert merged.count() == merged.select("channel_id", "chunk_key").distinct().count()
     assert rows(resumed.wh.read(bf.CHANNEL_FACTS), ["channel_id", "date_id"]) == \
         rows(job.wh.read(bf.CHANNEL_FACTS), ["channel_id", "date_id"])
@@ -66,7 +66,8 @@ def test_ledger_records_all_eligible_work(spark, root, one_shot):
                                                   videos, T.AS_OF))
     expected = bf.progress_rows(cal.eligible_videos(chunks, videos, T.AS_OF), chunks).distinct()
     order = ["channel_id", "chunk_key", "video_id", "state"]
-    assert rows(job.wh.read(bf.LEDGER), order) == rows(expected, order)
+    assert rows(job.wh.read_appended(bf.LEDGER, bf.LEDGER_SCHEMA), order) == \
+        rows(expected, order)
 
 
 def test_backfill_facts_are_enriched_rows_inside_chunks(spark, root, one_shot):
