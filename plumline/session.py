@@ -35,17 +35,13 @@ def build_session(app: str = "plumline", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+    """The folder every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Falls back to the checkpoint folder set on the running context
-    (``SparkContext.setCheckpointDir``), since the setting itself cannot be
-    changed once a session runs.
+    Falls back to the checkpoint folder set on the running context, then to
+    the session's warehouse folder, which a cluster shares as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables, ledgers or "
-            "stream checkpoints need a shared folder every executor can reach")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return root.rstrip("/")
 
 
