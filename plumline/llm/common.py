@@ -10,7 +10,7 @@ from plumline.session import run_dir
 # A word is a run of characters other than blank, tab, line feed, vertical
 # tab, form feed and carriage return (Java regex syntax).
 WORD = r"[^\x20\x09-\x0D]+"
-BLANKS = " \t\n\x0b\x0c\r"
+GAP = r"[\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -35,9 +35,9 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def word_count(text: Column) -> Column:
-    """Number of words in a text; 0 for NULL."""
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+def words_of(text: Column) -> Column:
+    """The words of a text in order."""
+    return F.array_remove(F.split(text, GAP), "")
 
 
 def let(value: Column, body) -> Column:

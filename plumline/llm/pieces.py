@@ -16,6 +16,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPACE = "▁"
-NO_PAIR = np.int64(2**62)
+NO_PAIR = np.int32(2**31 - 1)
+# Odd multiplier that spreads pair keys over the slots of the merge table.
+PAIR_HASH = 0x9E3779B97F4A7C15
 # Segments with more symbols than this merge from a priority queue instead, as
 # a merge round costs time in proportion to the longest segment.
 LONG_SEGMENT = 256
@@ -58,10 +61,8 @@ class PieceModel:
                 left, right = self.symbols.get(piece[:cut]), self.symbols.get(piece[cut:])
                 if left is not None and right is not None:
                     pairs[(left << 32) | right] = (order[scores[i]], i)
-        self.keys = np.array(sorted(pairs), np.int64)
-        self.ranks = np.array([pairs[k][0] for k in self.keys.tolist()], np.int64)
-        self.merged = np.array([pairs[k][1] for k in self.keys.tolist()], np.int32)
         self.pairs = pairs
+        self._hash_pairs()
         texts = [b""] * self.size
         for piece, i in self.ids.items():
             texts[i] = piece.replace(SPACE, " ").encode()
@@ -89,26 +90,46 @@ class PieceModel:
         return cls(pieces, [sp.get_score(i) for i in n],
                    [i for i in n if sp.is_control(i) or sp.is_unknown(i)], byte_ids, sp.eos_id())
 
+    def _hash_pairs(self) -> None:
+        """Lay the pairs out in a table of slots, colliding ones in the next free slot."""
+        bits = max(8, (4 * len(self.pairs)).bit_length())
+        self.shift = np.uint64(64 - bits)
+        self.keys = np.full((1 << bits) + 64, -1, np.int64)
+        self.ranks = np.full(len(self.keys), NO_PAIR)
+        self.merged = np.zeros(len(self.keys), np.int32)
+        self.probes = 1
+        for key, (rank, into) in self.pairs.items():
+            slot = first = (key * PAIR_HASH % 2**64) >> int(self.shift)
+            while self.keys[slot] != -1:
+                slot += 1
+            self.keys[slot], self.ranks[slot], self.merged[slot] = key, rank, into
+            self.probes = max(self.probes, slot - first + 1)
+
     def _pair(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged symbol of each pair; NO_PAIR where the two do not merge."""
-        key = (left.astype(np.int64) << 32) | right.astype(np.int64)
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        found = (self.keys[at] == key) & (left >= 0) & (right >= 0)
-        return np.where(found, self.ranks[at], NO_PAIR), self.merged[at]
+        key = (left.astype(np.int64) << 32) | right
+        slot = ((key.view(np.uint64) * np.uint64(PAIR_HASH)) >> self.shift).view(np.int64)
+        for _ in range(self.probes - 1):
+            on = np.flatnonzero((self.keys[slot] != key) & (self.keys[slot] != -1))
+            if not len(on):
+                break
+            slot[on] += 1
+        return np.where((self.keys[slot] == key) & (key >= 0), self.ranks[slot],
+                        NO_PAIR), self.merged[slot]
 
     def encode_segments(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all segments in one flat array, and the number of ids of each."""
         long = {k: s for k, s in enumerate(segments) if len(s) > LONG_SEGMENT}
         short = ["" if k in long else s for k, s in enumerate(segments)] if long else segments
-        code = np.frombuffer("".join(short).encode("utf-32-le"), np.uint32).astype(np.int64)
-        seg = np.repeat(np.arange(len(short)), np.fromiter(map(len, short), np.int64, len(short)))
+        code = np.frombuffer("".join(short).encode("utf-32-le"), np.int32)
+        seg = np.repeat(np.arange(len(short), dtype=np.int32), np.fromiter(map(len, short), np.int64, len(short)))
         # Characters outside the vocabulary are carried as negative code points.
         sym = self.of_char[code]
-        sym = np.where(sym < 0, -1 - code, sym).astype(np.int64)
+        sym = np.where(sym < 0, -1 - code, sym)
         done = [self._merge_rounds(sym, seg)]
         for k, s in long.items():
             own = self._merge_queue(s)
-            done.append((own, np.full(len(own), k)))
+            done.append((own, np.full(len(own), k, np.int32)))
         sym, seg = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(seg, kind="stable")
         return self._with_bytes(sym[order], seg[order], len(segments))
@@ -172,7 +193,7 @@ class PieceModel:
                 before[after[j]] = i
             offer(i)
             offer(before[i])
-        return np.array([s for s, g in zip(sym, gone) if not g], np.int64)
+        return np.array([s for s, g in zip(sym, gone) if not g], np.int32)
 
     def _with_bytes(self, sym: np.ndarray, seg: np.ndarray,
                     n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -218,6 +239,14 @@ def _utf8(raw: bytes) -> str:
         return re.sub("[\udc80-\udcff]", "�", raw.decode(errors="surrogateescape"))
 
 
+class _Numbers(dict):
+    """Numbers keys from 0 as they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = n = len(self)
+        return n
+
+
 class TextEncoder:
     """Encodes texts with a model, remembering the segments it has met."""
 
@@ -226,7 +255,7 @@ class TextEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Numbers()
         self.flat = np.zeros(0, np.int32)
         self.count = np.zeros(0, np.int64)
 
@@ -234,18 +263,19 @@ class TextEncoder:
         """Flat ids of all texts, each with an end id, and the number of ids of each text."""
         if len(self.known) > MEMO_SEGMENTS:
             self._forget()
-        segments: list[str] = []
+        before = len(self.known)
+        numbers: list[int] = []
         sizes = []
         for text in texts:
             own = _segments(text)
-            segments += own
+            numbers += map(self.known.__getitem__, own)
             sizes.append(len(own))
-        if new := [s for s in dict.fromkeys(segments) if s not in self.known]:
-            flat, count = self.model.encode_segments([SPACE + s for s in new])
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        if len(self.known) > before:
+            flat, count = self.model.encode_segments(
+                [SPACE + s for s in islice(self.known, before, None)])
             self.flat = np.concatenate([self.flat, flat])
             self.count = np.concatenate([self.count, count])
-        word = np.fromiter(map(self.known.__getitem__, segments), np.int64, len(segments))
+        word = np.array(numbers, np.int64)
         first = np.cumsum(self.count) - self.count
         length = self.count[word]
         ends = np.cumsum(length)

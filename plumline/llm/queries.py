@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumline.llm import pieces
+from plumline.llm import pieces, rules
 from plumline.llm.common import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -20,3 +20,8 @@ def piece_model() -> pieces.PieceModel:
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
     return pieces.token_digests(read_table(spark, root, "documents"), piece_model())
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's counts and verdict by the quality rules."""
+    return rules.judged(read_table(spark, root, "documents"))
