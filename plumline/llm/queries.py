@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumline.llm import pieces, rules
+from plumline.llm import mixing, pieces, rules
 from plumline.llm.common import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -25,3 +25,8 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Every document's counts and verdict by the quality rules."""
     return rules.judged(read_table(spark, root, "documents"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes of every document."""
+    return mixing.mixed(read_table(spark, root, "documents"))
