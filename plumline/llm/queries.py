@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumline.llm import mixing, pieces, rules
+from plumline.llm import fingerprints, mixing, pieces, rules
 from plumline.llm.common import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -30,3 +30,8 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources by weight takes of every document."""
     return mixing.mixed(read_table(spark, root, "documents"))
+
+
+def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it, compared."""
+    return fingerprints.compared_with_edits(read_table(spark, root, "documents"))
