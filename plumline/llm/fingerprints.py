@@ -88,13 +88,15 @@ def compared_with_edits(documents: DataFrame) -> DataFrame:
     tell a revision from another text.
     """
     text = text_or_empty()
+    no_id = F.lit(-2**63)
+    # Both sides of the join below read these columns as they are, and so share one shuffle.
     texts = documents.select(
-        "doc_id", F.coalesce("doc_id", F.lit(-2**63)).alias("id"),
+        F.coalesce("doc_id", no_id).alias("id"),
         F.xxhash64(F.col("doc_id").isNull(), text).alias("hash"), text.alias("text")
-    ).withColumn("tree", leaves(F.col("text"))).repartition("id", "hash")
+    ).repartition("id", "hash")
     n_chars = F.length("text").cast("long")
     order = _previous(documents.select(
-        F.coalesce("doc_id", F.lit(-2**63)).alias("id"),
+        F.coalesce("doc_id", no_id).alias("id"),
         F.xxhash64(F.col("doc_id").isNull(), text).alias("hash"),
         F.length(text).cast("long").alias("n_chars")).distinct())
 
@@ -102,9 +104,10 @@ def compared_with_edits(documents: DataFrame) -> DataFrame:
     following = texts.withColumn("copy", copy).where("copy = 1").join(order, ["id", "hash"]).select(
         F.col("before.id").alias("id"), F.col("before.hash").alias("hash"),
         F.expr("substring(text, 1, int(before.n_chars div 2))").alias("next_start"),
-        F.col("tree").alias("next_tree"))
+        leaves(F.col("text")).alias("next_tree"))
     edited = texts.join(following, ["id", "hash"]).select(
-        "doc_id", n_chars.alias("n_chars"), "tree", "next_tree", F.concat(
+        F.nullif("id", no_id).alias("doc_id"), n_chars.alias("n_chars"),
+        leaves(F.col("text")).alias("tree"), "next_tree", F.concat(
             F.expr("substring(text, 1, length(text) - length(text) div 2)"), "next_start")
         .alias("edited")).withColumn("edited_tree", leaves(F.col("edited")))
     return edited.select(
