@@ -43,3 +43,15 @@ def words_of(text: Column) -> Column:
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often it is used."""
     return F.transform(F.array(value), body)[0]
+
+
+def keyed(documents: DataFrame) -> DataFrame:
+    """Documents packed into column ``doc`` under a key that is never NULL.
+
+    The key is (id, hash of the text), so several texts under one id, or
+    without an id, stay apart.  Rows that repeat a document exactly share a key.
+    """
+    return documents.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"),
+        F.xxhash64(F.col("doc_id").isNull(), text_or_empty()).alias("hash"),
+        F.struct("*").alias("doc"))

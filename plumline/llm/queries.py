@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumline.llm import fingerprints, mixing, pieces, rules
+from plumline.llm import fingerprints, line_chunks, mixing, pieces, repeats, rules
 from plumline.llm.common import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -35,3 +35,13 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it, compared."""
     return fingerprints.compared_with_edits(read_table(spark, root, "documents"))
+
+
+def passages_once(spark: SparkSession, root: str) -> DataFrame:
+    """Every document less the passages that an earlier document holds."""
+    return repeats.without_repeats(read_table(spark, root, "documents"))
+
+
+def line_chunks_once(spark: SparkSession, root: str) -> DataFrame:
+    """Every document less the runs of lines that an earlier document holds."""
+    return line_chunks.without_repeated_lines(read_table(spark, root, "documents"))
