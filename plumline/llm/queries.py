@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumline.llm import fingerprints, line_chunks, mixing, pieces, repeats, rules
+from plumline.llm import (fingerprints, line_chunks, main_text, mixing, near_copies, pieces, repeats,
+                          rules)
 from plumline.llm.common import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -45,3 +46,13 @@ def passages_once(spark: SparkSession, root: str) -> DataFrame:
 def line_chunks_once(spark: SparkSession, root: str) -> DataFrame:
     """Every document less the runs of lines that an earlier document holds."""
     return line_chunks.without_repeated_lines(read_table(spark, root, "documents"))
+
+
+def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its class of near copies and its number of links."""
+    return near_copies.classes(read_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
+    return main_text.extract(read_table(spark, root, "pages"))
