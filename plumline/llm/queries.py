@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plumline.llm import (fingerprints, line_chunks, main_text, mixing, near_copies, pieces, repeats,
-                          rules)
+from plumline.llm import (fingerprints, language_model, line_chunks, main_text, mixing, near_copies,
+                          pieces, quality_model, repeats, rules)
 from plumline.llm.common import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
@@ -56,3 +57,20 @@ def near_copy_classes(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every web page."""
     return main_text.extract(read_table(spark, root, "pages"))
+
+
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether the checksum of the id puts a document into one of several folds."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each document is of good quality; a quarter of the ids is held out."""
+    scores = quality_model.scored(read_table(spark, root, "documents"),
+                                  read_table(spark, root, "labels"), in_fold(4, 2))
+    return scores.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every text; a fifth of the ids is held out of the counts."""
+    return language_model.scored(read_table(spark, root, "documents"), in_fold(5, 1))
