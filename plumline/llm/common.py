@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plumline.session import run_dir
@@ -45,13 +45,28 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def document_key() -> list[Column]:
+    """A key (id, hash of the text) that is never NULL.
+
+    Several texts under one id, or without an id, have different keys.  Rows
+    that repeat a document exactly share a key.
+    """
+    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"),
+            F.xxhash64(F.col("doc_id").isNull(), text_or_empty()).alias("hash")]
+
+
 def keyed(documents: DataFrame) -> DataFrame:
-    """Documents packed into column ``doc`` under a key that is never NULL.
+    """Documents packed into column ``doc`` under their key."""
+    return documents.select(*document_key(), F.struct("*").alias("doc"))
+
+
+def repeated(documents: DataFrame, times: DataFrame) -> DataFrame:
+    """Each document as often as ``times`` (id, hash, times) says; others go.
 
-    The key is (id, hash of the text), so several texts under one id, or
-    without an id, stay apart.  Rows that repeat a document exactly share a key.
+    Rows that repeat a document exactly count as one.
     """
-    return documents.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"),
-        F.xxhash64(F.col("doc_id").isNull(), text_or_empty()).alias("hash"),
-        F.struct("*").alias("doc"))
+    first = Window.partitionBy("id", "hash").orderBy("hash")
+    return keyed(documents).repartition("id", "hash").withColumn(
+        "copy", F.row_number().over(first)).where("copy = 1").join(
+        times.where("times > 0"), ["id", "hash"]).select(
+        "doc", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select("doc.*")

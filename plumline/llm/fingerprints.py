@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumline.llm.common import let, stored, text_or_empty
+from plumline.llm.common import document_key, let, stored, text_or_empty
 
 # Passages in a section on average.
 SECTION_LEAVES = 8
@@ -88,17 +88,13 @@ def compared_with_edits(documents: DataFrame) -> DataFrame:
     tell a revision from another text.
     """
     text = text_or_empty()
-    no_id = F.lit(-2**63)
     # Both sides of the join below read these columns as they are, and so share one shuffle.
     texts = documents.select(
-        F.coalesce("doc_id", no_id).alias("id"),
-        F.xxhash64(F.col("doc_id").isNull(), text).alias("hash"), text.alias("text")
+        *document_key(), text.alias("text")
     ).repartition("id", "hash")
     n_chars = F.length("text").cast("long")
     order = _previous(documents.select(
-        F.coalesce("doc_id", no_id).alias("id"),
-        F.xxhash64(F.col("doc_id").isNull(), text).alias("hash"),
-        F.length(text).cast("long").alias("n_chars")).distinct())
+        *document_key(), F.length(text).cast("long").alias("n_chars")).distinct())
 
     copy = F.row_number().over(Window.partitionBy("id", "hash").orderBy("hash"))
     following = texts.withColumn("copy", copy).where("copy = 1").join(order, ["id", "hash"]).select(
@@ -106,7 +102,7 @@ def compared_with_edits(documents: DataFrame) -> DataFrame:
         F.expr("substring(text, 1, int(before.n_chars div 2))").alias("next_start"),
         leaves(F.col("text")).alias("next_tree"))
     edited = texts.join(following, ["id", "hash"]).select(
-        F.nullif("id", no_id).alias("doc_id"), n_chars.alias("n_chars"),
+        F.nullif("id", F.lit(-2**63)).alias("doc_id"), n_chars.alias("n_chars"),
         leaves(F.col("text")).alias("tree"), "next_tree", F.concat(
             F.expr("substring(text, 1, length(text) - length(text) div 2)"), "next_start")
         .alias("edited")).withColumn("edited_tree", leaves(F.col("edited")))

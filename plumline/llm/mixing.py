@@ -19,7 +19,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumline.llm.common import stored, words_of
+from plumline.llm.common import document_key, repeated, stored, words_of
 
 # Weights of the sources in code point order, repeating.
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -107,12 +107,22 @@ def mixed(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: flo
           most_uses: int = MOST_USES, slot_words: int = SLOT_WORDS) -> DataFrame:
     """Every document with its source's target and the words that the mix takes of it.
 
-    ``taken`` counts repeated words again.  ``uses`` says how often the mix
-    takes the document's beginning, for mixes of whole documents.
+    ``taken`` counts repeated words again.
     """
+    return _taken(documents, weights, share, most_uses, slot_words).drop("id", "hash", "uses")
+
+
+def mixed_documents(documents: DataFrame) -> DataFrame:
+    """The documents of the mix, whole, once for each time that it takes their beginning."""
+    uses = _taken(documents, WEIGHTS, SHARE, MOST_USES, SLOT_WORDS)
+    return repeated(documents, uses.groupBy("id", "hash").agg(F.sum("uses").alias("times")))
+
+
+def _taken(documents: DataFrame, weights: tuple[float, ...], share: float, most_uses: int,
+           slot_words: int) -> DataFrame:
     words = F.coalesce(F.size(words_of(F.col("text"))), F.lit(0))
     sizes = stored(documents.select(
-        "doc_id", "source", F.when(F.col("text").isNull(), 0).otherwise(words).cast("long")
+        *document_key(), "doc_id", "source", F.when(F.col("text").isNull(), 0).otherwise(words).cast("long")
         .alias("size")), "document-sizes")
     targets = stored(source_targets(sizes, weights, share, most_uses), "source-targets")
     of_source = targets.withColumnRenamed("source", "_source")
@@ -136,7 +146,7 @@ def mixed(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: flo
         F.count(F.lit(1)).alias("_uses"))
 
     times = F.coalesce("_uses", F.lit(0))
-    columns = ["doc_id", "source", "size", "source_size", "target"]
+    columns = ["id", "hash", "doc_id", "source", "size", "source_size", "target"]
     taken = blocks.join(uses, ["source_no", "block"], "left").groupBy(
         "source_no", "until", *columns).agg(
         F.sum(F.col("_words") * times).alias("taken"),

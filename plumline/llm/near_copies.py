@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumline.llm.common import stored
+from plumline.llm.common import document_key, repeated, stored
 from plumline.llm.components import components
 from plumline.llm.words import mix, shingle_hashes, slices, word_hashes
 
@@ -37,6 +37,7 @@ BANDS, ROWS = 40, 6
 STEP, TOLERANCE = 24, 1e-7
 # Nodes in a block; a task holds two blocks at a time.
 BLOCK = 1000
+KEY = ["id", "hash", "doc_id"]
 SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, -1, 1)
 
 
@@ -69,9 +70,9 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 keys.append(mix(bands.sum(1)).view(np.int64))
                 sets.append(low.view(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(start, len(texts)), pa.array(nodes, pa.int64()),
+                [*[batch.column(c).slice(start, len(texts)) for c in KEY], pa.array(nodes, pa.int64()),
                  pa.array(keys, pa.list_(pa.int64())), pa.array(sets, pa.list_(pa.int32()))],
-                ["doc_id", "node", "bands", "shingles"])
+                [*KEY, "node", "bands", "shingles"])
 
 
 def fewest_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> list[int]:
@@ -142,8 +143,25 @@ def classes(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     smallest document id.  Links count all documents of a similarity of at
     least ``threshold``, copies included.
     """
-    sketches = stored(documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _sketches, "doc_id long, node long, bands array<long>, shingles array<int>"), "sketches")
+    return _classified(documents, threshold).select("doc_id", "class_id", "n_links")
+
+
+def one_of_each(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """One document of each class, the one with the smallest id."""
+    found = stored(_classified(documents, threshold), "classes")
+    first = found.where(F.col("root").isNull() | F.col("doc_id").eqNullSafe(F.col("class_id")))
+    alone = first.where("root is null").select("id", "hash").distinct()
+    heads = first.where("root is not null").groupBy("root").agg(
+        F.min(F.struct("id", "hash")).alias("head")).select("head.*")
+    return repeated(documents, heads.union(alone).withColumn("times", F.lit(1)))
+
+
+def _classified(documents: DataFrame, threshold: float) -> DataFrame:
+    """Key, id, class root, class id and number of links of every document."""
+    sketches = stored(documents.select(
+        *document_key(), F.col("doc_id").cast("long"), "text").mapInArrow(
+        _sketches, "id long, hash long, doc_id long, node long, bands array<long>, "
+                   "shingles array<int>"), "sketches")
     nodes = stored(sketches.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")), "shingle-sets")
 
@@ -182,7 +200,8 @@ def classes(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         "node", "first", F.coalesce("root", "node").alias("root"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     named = rooted.groupBy("root").agg(F.min("first").alias("class_id"))
-    return sketches.select("doc_id", "node").join(
-        rooted.join(named, "root").select("node", "class_id", "n_links"), "node", "left").select(
-        "doc_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
+    return sketches.select(*KEY, "node").join(
+        rooted.join(named, "root").select("node", "root", "class_id", "n_links"), "node", "left"
+    ).select(
+        *KEY, "root", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id"))
         .alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"))

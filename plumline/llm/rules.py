@@ -125,15 +125,13 @@ def language_references(counts: DataFrame) -> dict[str, dict[str, list[float]]]:
             for r in sums.collect() if sum(r["characters"]) and sum(r["common_words"])}
 
 
-def judged(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
-    """Every document's counts, base verdict, distances and final verdict.
+def verdicts(counts: DataFrame, references: dict[str, dict[str, list[float]]],
+             limits: Limits = Limits()) -> DataFrame:
+    """Add each document's base verdict, distances and final verdict to its counts.
 
     ``base_failed`` is true for documents that are too short or repeat too many
     words; ``kept`` is true for those that pass the distance limits as well.
     """
-    counts = stored(text_counts(documents, "doc_id", "lang"), "text-counts")
-    references = language_references(counts)
-
     def nearest(column: str) -> Column:
         found = [divergence(F.col(column), r[column]) for r in references.values()]
         return F.array_min(F.array(*found)) if found else F.lit(None).cast("double")
@@ -144,10 +142,21 @@ def judged(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
     near = (F.coalesce(F.col("character_distance") <= limits.max_character_distance, F.lit(True))
             & F.coalesce((n < limits.min_words_for_word_distance)
                          | (F.col("word_distance") <= limits.max_word_distance), F.lit(True)))
-    return counts.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), nearest("characters").alias("character_distance"),
-        nearest("common_words").alias("word_distance")).select(
+    return counts.withColumns({
+        "base_failed": failed, "character_distance": nearest("characters"),
+        "word_distance": nearest("common_words")}).withColumn("kept", ~failed & near)
+
+
+def judged(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Every document's counts and verdicts."""
+    counts = stored(text_counts(documents, "doc_id", "lang"), "text-counts")
+    return verdicts(counts, language_references(counts), limits).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", (~F.col("base_failed") & near).alias("kept"),
-        "character_distance", "word_distance")
+        "base_failed", "kept", "character_distance", "word_distance")
+
+
+def accepted(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The documents that the rules keep, with all their columns."""
+    references = language_references(text_counts(documents, "lang"))
+    packed = documents.select(F.struct("*").alias("doc"), "text")
+    return verdicts(text_counts(packed, "doc"), references, limits).where("kept").select("doc.*")
