@@ -34,7 +34,9 @@ def _col(c: ColumnOrSql) -> Column:
 
 # ---------------------------------------------------------------- numbers
 
-_NUMBER = "nanvl(try_cast({0} AS DOUBLE), CAST(NULL AS DOUBLE))"
+# Decimal text with an optional exponent; Spark's own cast also reads 12d and 0x10p0.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_NUMBER = (f"CASE WHEN {{0}} RLIKE r'{NUMBER_PATTERN}' THEN try_cast({{0}} AS DOUBLE) END")
 _COUNT = "coalesce(try_cast({0} AS BIGINT), try_cast(" + _NUMBER + " AS BIGINT)"
 
 
@@ -42,7 +44,7 @@ def number_or_null(c: ColumnOrSql) -> Column:
     """Text read as a double; NULL when NULL, empty, NaN or unreadable."""
     if _all_sql(c):
         return _expr(_NUMBER, c)
-    return F.nanvl(c.try_cast("double"), F.lit(None).cast("double"))
+    return F.when(c.cast("string").rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
 def count_or_zero(c: ColumnOrSql) -> Column:
@@ -151,14 +153,17 @@ def duration_seconds(c: str) -> Column:
     """ISO-8601 duration text to whole seconds, as an int.
 
     ``PT4M13S`` is 253; ``P``, ``PT`` and ``P0D`` are 0.  Weeks, fractions,
-    lower case, empty text and NULL give NULL.
+    lower case, empty text, NULL and durations beyond an int give NULL.
     """
     pat = _sql_pattern(DURATION_PATTERN)
 
     def part(i: int) -> str:
-        return f"coalesce(try_cast(regexp_extract(({c}), '{pat}', {i}) AS BIGINT), 0L)"
+        text = f"regexp_extract(({c}), '{pat}', {i})"
+        return f"CASE WHEN {text} = '' THEN 0L ELSE try_cast({text} AS BIGINT) END"
 
-    total = f"{part(1)} * 86400 + {part(2)} * 3600 + {part(3)} * 60 + {part(4)}"
+    total = part(4)
+    for i, seconds in ((3, 60), (2, 3600), (1, 86400)):
+        total = f"try_add({total}, try_multiply({part(i)}, {seconds}L))"
     return F.expr(f"CASE WHEN ({c}) RLIKE '{pat}' THEN try_cast({total} AS INT) END")
 
 
@@ -199,8 +204,8 @@ def week_start_key(date_id: str) -> Column:
     return F.expr(_DATE_KEY.format(f"date_sub({day}, weekday({day}))"))
 
 
-# ISO-8601 instant text: date, time, optional fraction, optional Z or +hh:mm offset.
-INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+# ISO-8601 instant text: date, time, optional seconds and fraction, optional Z or +hh:mm offset.
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?$"
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 MONTH_PATTERN = r"^\d{4}-\d{2}$"
 
@@ -209,10 +214,13 @@ def parse_instant(c: str) -> Column:
     """ISO-8601 text with ``Z``, an offset or no offset (read as UTC) to a timestamp.
 
     The shape is checked first because Spark's own parser also accepts
-    partial text such as a bare year.  Empty or bad text gives NULL.
+    partial text such as a bare year.  Text without seconds is given ``:00``,
+    which that parser asks for before an offset.  Empty or bad text gives NULL.
     """
     return _expr(f"CASE WHEN {{0}} RLIKE '{_template_pattern(INSTANT_PATTERN)}' "
-                 f"THEN try_cast({{0}} AS TIMESTAMP) END", c)
+                 f"THEN try_cast(CASE WHEN substring({{0}}, 17, 1) = ':' THEN {{0}} "
+                 f"ELSE concat(substring({{0}}, 1, 16), ':00', substring({{0}}, 17)) END "
+                 f"AS TIMESTAMP) END", c)
 
 
 def strict_date(c: str) -> Column:

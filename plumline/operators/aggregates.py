@@ -6,27 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def weighted_mean(value: str | Column, weight: str | Column, exact: bool = True) -> Column:
-    """sum(v * w) / sum(w) over rows where v is not NULL and w > 0; NULL if none.
+def weighted_mean(value: str | Column, weight: str | Column) -> Column:
+    """sum(v * w) / sum(w) over rows where v is a number and w > 0; NULL if none.
 
-    The mask applies to numerator and denominator alike.  With ``exact``,
-    ``v * w`` is summed as a decimal, so the result does not depend on the
-    order rows are summed in (which would otherwise split ties in a later
-    ranking); the single division is done in doubles.
+    The mask applies to numerator and denominator alike.
     """
-    v = F.col(value) if isinstance(value, str) else value
+    v = (F.col(value) if isinstance(value, str) else value).cast("double")
     w = F.col(weight) if isinstance(weight, str) else weight
-    if exact:
-        vd = v.try_cast("decimal(22,12)")
-        ok = vd.isNotNull() & (w > 0)
-        num = F.sum(F.when(ok, vd * w.try_cast("decimal(15,0)"))).cast("double")
-    else:
-        ok = v.isNotNull() & ~F.isnan(v) & (w > 0)
-        num = F.sum(F.when(ok, v * w))
-    den = F.sum(F.when(ok, w)).cast("double")
-    return F.when(den > 0, num / den)
-
-
-def sum_or_zero(c: str | Column) -> Column:
-    """Sum of non-NULL values; 0 when there are none."""
-    return F.coalesce(F.sum(c), F.lit(0))
+    ok = v.isNotNull() & ~F.isnan(v) & (w > 0)
+    return F.try_divide(F.sum(F.when(ok, v * w)), F.sum(F.when(ok, w)).cast("double"))

@@ -23,7 +23,7 @@ from plumline.operators.aggregates import weighted_mean
 from plumline.operators.latest import latest_by
 from plumline.operators.ranking import two_sided_ranks
 from plumline.operators.sequence import number_within_pages
-from plumline.sources.landed import distinct_landings, spread
+from plumline.sources.landed import distinct_landings
 
 # Metric headers of each report family, as the analytics API names them.
 CORE_METRICS = ["views", "estimatedMinutesWatched", "averageViewDuration",
@@ -72,7 +72,7 @@ def _report_row_elements(report_pages: DataFrame, metrics: list[str],
                                             "video_id", "family")) -> DataFrame:
     """One row per element of ``body.rows`` with ids, ``row_no``, ``day`` and the
     wanted metric texts (``_row`` is kept for callers that need every value)."""
-    pages = spread(report_pages.where(F.col("body.rows").isNotNull()))
+    pages = report_pages.where(F.col("body.rows").isNotNull())
     slots = _header_slots(pages, ["day", "video", *metrics], list(keep))
     rows = slots.select(*keep, *[_slot(h) for h in ["day", "video", *metrics]],
                         F.posexplode("_rows").alias("_idx", "_row"))
@@ -94,7 +94,7 @@ def report_values(report_pages: DataFrame, once_per_landing: bool = True) -> Dat
     """
     if once_per_landing:
         report_pages = distinct_landings(report_pages)
-    pages = spread(report_pages.where(F.col("body.rows").isNotNull()))
+    pages = report_pages.where(F.col("body.rows").isNotNull())
     names = _header_names()
     slots = pages.select(
         "landing_id", "landed_at", "channel_id", "video_id", "family",
@@ -129,22 +129,22 @@ def report_rows(report_pages: DataFrame) -> DataFrame:
     return report_values(report_pages).drop("landed_at")
 
 
-def slice_report(rows: DataFrame, channel: str | DataFrame, start: dt.date, end: dt.date,
+def slice_report(report_pages: DataFrame, channel: str | DataFrame, start: dt.date, end: dt.date,
                  family: str = "core", video: str | None = None) -> DataFrame:
     """Report rows of one channel, family and inclusive day range (and optionally one video).
 
     ``channel`` is an id, or a one-row DataFrame holding ``channel_id`` when
-    the channel is itself computed.
+    the channel is itself computed.  Responses of other channels and families
+    are left out before any row is unpacked.
     """
-    cond = ((F.col("family") == family) & F.col("day").isNotNull()
-            & (F.col("day") >= F.lit(start)) & (F.col("day") <= F.lit(end)))
-    if video is not None:
-        cond = cond & (F.col("video_id") == video)
-    picked = rows.where(cond)
+    pages = report_pages.where(F.col("family") == family)
     if isinstance(channel, DataFrame):
-        return picked.join(F.broadcast(channel.select("channel_id").limit(1)), "channel_id") \
-            .select(*rows.columns)
-    return picked.where(F.col("channel_id") == channel)
+        pages = pages.join(F.broadcast(channel.select("channel_id").limit(1)), "channel_id",
+                           "left_semi")
+    else:
+        pages = pages.where(F.col("channel_id") == channel)
+    picked = report_rows(pages).where(F.col("day").between(F.lit(start), F.lit(end)))
+    return picked if video is None else picked.where(F.col("video_id") == video)
 
 
 def busiest_channel(report_pages: DataFrame) -> DataFrame:

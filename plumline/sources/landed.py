@@ -113,27 +113,6 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
 
 
-def read_landed_json(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read landed responses stored as JSON lines, one response per line."""
-    return (spark.read.schema(schema_of(name))
-            .option("mode", "PERMISSIVE")
-            .json(path))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it arrived in fewer splits than cores.
-
-    Landed responses expand many times when their rows are exploded, so a
-    small table stored as a few row groups would otherwise be exploded by a
-    few tasks.  A large table already scans in at least as many splits as
-    there are cores and is returned unchanged (no shuffle).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def distinct_landings(df: DataFrame) -> DataFrame:
     """Count a landing once even when it was landed twice.
 

@@ -50,12 +50,6 @@ class Warehouse:
                  for st in self._glob(f"{self.root}/{name}/v*/_SUCCESS")}
         return sorted(v for v in found if v is not None)
 
-    def _months_in(self, path: str) -> list[int]:
-        """Months stored in one version folder (none for a table not written by month)."""
-        prefix = f"{MONTH}="
-        return sorted(int(st.getPath().getName()[len(prefix):])
-                      for st in self._glob(f"{path}/{prefix}*") if st.isDirectory())
-
     def month_versions(self, name: str) -> dict[int, int]:
         """For a table written by month: each month's newest complete version.
 
@@ -116,11 +110,13 @@ class Warehouse:
     def write(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> int:
         """Write ``df`` as the table's next version and return its number.
 
-        The write fails rather than overwrite if another writer took the same
-        version number first.
+        Folders that an unfinished write left behind keep their number, so a
+        retry takes the next one.  The write fails rather than overwrite if
+        another writer took the same number first.
         """
-        versions = self.versions(name)
-        version = (versions[-1] + 1) if versions else 1
+        taken = [self._version_of(st.getPath().getName())
+                 for st in self._glob(f"{self.root}/{name}/v*")]
+        version = max((v for v in taken if v is not None), default=0) + 1
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -151,7 +151,7 @@ def report_rows(spark: SparkSession, root: str) -> DataFrame:
 def slice_report(spark: SparkSession, root: str) -> DataFrame:
     """Core report rows of the busiest channel for spring 2025."""
     pages = Landing(spark, root).report_pages
-    return vi.slice_report(vi.report_rows(pages), vi.busiest_channel(pages),
+    return vi.slice_report(pages, vi.busiest_channel(pages),
                            SLICE_START, SLICE_END, "core")
 
 
@@ -211,9 +211,17 @@ def channel_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resolve_channels(spark: SparkSession, root: str) -> DataFrame:
-    """Asked handles resolved to channels and uploads playlists."""
+    """Asked handles resolved to channels and uploads playlists.
+
+    Handles that stay unresolved are also written to an error table.
+    """
+    from plumline.session import run_dir
+    from plumline.sources.warehouse import Warehouse
     land = Landing(spark, root)
-    return vi.resolve_channels(land.channel_responses, land.handle_searches)
+    wh = Warehouse(spark, run_dir(spark, "resolve-channels"))
+    wh.write("channels", vi.resolve_channels(land.channel_responses, land.handle_searches))
+    wh.write("unresolved_handles", vi.unresolved_handles(wh.read("channels")))
+    return wh.read("channels")
 
 
 def playlist_video_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -499,8 +507,8 @@ def public_snapshot_job(spark: SparkSession, root: str, out_root: str,
     land = Landing(spark, root)
     resolved = vi.resolve_channels(land.channel_responses, land.handle_searches)
     channels = resolved.where(resolved.channel_id.isNotNull()).select("channel_id").distinct()
-    snapshot = vi.channel_snapshot(land.channel_responses, PULLED_AT).join(channels,
-                                                                         "channel_id")
+    snapshot = vi.channel_snapshot(land.channel_responses, PULLED_AT)
+    snapshot = snapshot.join(channels, "channel_id", "left_semi").select(*snapshot.columns)
     videos = public_snapshot_videos(spark, root)
     tag = ex.run_tag()
     ex.write_csv_table(snapshot, f"{out_root}/{tag}/channel_snapshot")

@@ -9,7 +9,7 @@ from plumline.plans import calendar as cal
 from plumline.plans import video as vi
 from plumline.sources.landed import Landing
 
-from conftest import rows
+from collected import rows
 
 FACT_KEY = ["video_id", "date_id"]
 

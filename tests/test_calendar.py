@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from plumline.plans import calendar as cal
 
-from conftest import rows
+from collected import rows
 
 
 def test_calendar_weeks_and_holidays(spark):

@@ -118,3 +118,13 @@ def test_numbers_treat_nan_as_missing(spark):
     got = [r[0] for r in df.select(C.number_or_null("v")).collect()]
     assert got[0] is None and math.isclose(got[1], 0.25)
     assert df.select(F.lit(1)).count() == 2
+
+
+def test_unusual_text_is_read_as_its_own_kind_or_not_at_all(spark):
+    df = spark.createDataFrame([("P999999999999999D", "12d", "2025-01-01T10:00+00:00"),
+                                ("P99999999999999999999D", "0x10p0", "2025"),
+                                ("PT1M", " 1e3 ", "2025-01-01T10:00:00Z")], "d string, n string, t string")
+    got = df.select(C.duration_seconds("d").alias("d"), C.count_or_zero("n").alias("n"),
+                    C.parse_instant("t").cast("long").alias("t")).collect()
+    assert [tuple(r) for r in got] == [(None, 0, 1735725600), (None, 0, None),
+                                       (60, 1000, 1735725600)]

@@ -9,7 +9,7 @@ from plumline import tables as T
 from plumline.plans import email as em
 from plumline.sources.landed import schema_of
 
-from conftest import rows
+from collected import rows
 
 LANDED = dt.datetime(2025, 2, 1, 12, 0)
 

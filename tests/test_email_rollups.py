@@ -6,7 +6,7 @@ import pandas as pd
 
 from plumline import tables as T
 
-from conftest import rows
+from collected import rows
 from test_email import _records, _sequence_positions
 from test_video import as_count, as_number
 

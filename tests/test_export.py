@@ -3,7 +3,7 @@ import os
 from plumline import tables as T
 from plumline.plans import export as ex
 
-from conftest import rows
+from collected import rows
 
 
 def test_export_and_reload_round_trip(spark, data_root, scratch):

@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from plumline.operators.aggregates import weighted_mean
 from plumline.operators.latest import latest_by
 from plumline.operators.ranking import two_sided_ranks
 from plumline.operators.sequence import number_within_pages
 from plumline.operators.upsert import upsert
 
-from conftest import rows
+from collected import rows
 
 
 def test_page_numbering_matches_a_global_row_number(spark):
@@ -117,3 +118,10 @@ def test_upsert_rejects_repeated_source_keys(spark):
     source = spark.createDataFrame([(2, 1), (2, 2)], "k int, v int")
     with pytest.raises(Exception, match="more than once"):
         upsert(target, source, ["k"]).collect()
+
+
+def test_weighted_means_of_very_large_and_very_small_values(spark):
+    df = spark.createDataFrame([("a", 2e10, 1), ("a", 1.0, 1), ("b", 4e-13, 3), ("b", 4e-13, 1),
+                                ("c", None, 1), ("c", 5.0, 0)], "k string, v double, w long")
+    got = {r.k: r.m for r in df.groupBy("k").agg(weighted_mean("v", "w").alias("m")).collect()}
+    assert got == {"a": (2e10 + 1) / 2, "b": 4e-13, "c": None}

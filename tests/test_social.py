@@ -7,7 +7,7 @@ import pytest
 from plumline import tables as T
 from plumline.plans import sql_statements
 
-from conftest import rows
+from collected import rows
 
 KEYS = {
     "linkedin_post_daily": ["post_ext_id", "date_id"],

@@ -11,7 +11,7 @@ from plumline import tables as T
 from plumline.plans import video as vi
 from plumline.sources.landed import schema_of
 
-from conftest import rows
+from collected import rows
 
 DAY = re.compile(r"^\d{4}-\d{2}-\d{2}$")
 PLAIN = re.compile(r"^-?\d+(\.\d+)?$")

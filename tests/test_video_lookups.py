@@ -6,7 +6,7 @@ import pytest
 
 from plumline import tables as T
 
-from conftest import rows
+from collected import rows
 from test_video import as_day, value
 
 

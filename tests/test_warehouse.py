@@ -1,10 +1,11 @@
 import os
+import pathlib
 
 from pyspark.sql import functions as F
 
 from plumline.sources.warehouse import MONTH, Warehouse
 
-from conftest import rows
+from collected import rows
 
 SCHEMA = "k STRING, date_id INT, v BIGINT"
 
@@ -41,3 +42,13 @@ def test_a_version_without_rows_hides_no_month(spark, scratch):
     wh.write_months("facts", _by_month(spark.createDataFrame([], SCHEMA)))
     assert wh.versions("facts") == [1, 2]
     assert [r["k"] for r in rows(wh.read("facts", SCHEMA))] == ["a"]
+
+
+def test_a_write_after_an_unfinished_one_takes_the_next_version(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.write("t", spark.range(3))
+    # A killed write leaves a folder without a success marker.
+    (pathlib.Path(scratch) / "t" / "v000002" / "_temporary").mkdir(parents=True)
+    assert wh.read("t").count() == 3
+    assert wh.write("t", spark.range(5)) == 3
+    assert wh.read("t").count() == 5
