@@ -58,8 +58,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
                                                                    F.lit(0.0)))
         / F.sum("weight").over(onward))
     # The first source whose limit lies above the level sets it for all that follow.
-    level = F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"),
-                         F.col("level"))).over(everything)
+    level = F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.struct(
+        F.col("limit") / F.col("weight"), "source_no", "level"))).over(everything)["level"]
     return filled.select("source", "source_no", "source_size", F.least(
         F.col("limit"), F.coalesce(level * F.col("weight"), F.col("limit"))).alias("target"))
 

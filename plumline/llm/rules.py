@@ -157,6 +157,7 @@ def judged(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
 def accepted(documents: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The documents that the rules keep, with all their columns."""
-    references = language_references(text_counts(documents, "lang"))
-    packed = documents.select(F.struct("*").alias("doc"), "text")
-    return verdicts(text_counts(packed, "doc"), references, limits).where("kept").select("doc.*")
+    packed = documents.select(F.struct("*").alias("doc"), "lang", "text")
+    # Stored, so that the filter below does not count each text again for each rule.
+    counts = stored(text_counts(packed, "doc", "lang"), "text-counts")
+    return verdicts(counts, language_references(counts), limits).where("kept").select("doc.*")

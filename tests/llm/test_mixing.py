@@ -42,6 +42,13 @@ def test_sources_come_near_their_targets(spark):
     assert sorted(map(str, again)) == sorted(map(str, got))
 
 
+def test_targets_of_many_like_sources(spark):
+    sizes = {f"s{i}": 1000 + 37 * (i * 7 % 20) for i in range(20)} | {"s0": 9000}
+    df = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    got = {r.source: r.target for r in mixing.source_targets(df).collect()}
+    assert got == pytest.approx(targets_by_hand(sizes))
+
+
 def test_empty_tables_and_empty_texts(spark):
     schema = "doc_id long, text string, source string"
     assert mixing.mixed(spark.createDataFrame([], schema)).count() == 0

@@ -13,7 +13,7 @@ def test_stages_keep_columns_and_take_effect(spark, data_root):
         assert docs.columns == columns, name
         docs = corpus_pipeline.stored(docs, "stage")
         sizes.append(docs.count())
-    assert sizes[0] > sizes[1] == sizes[2] > sizes[3] > 0
+    assert sizes[0] > sizes[1] == sizes[2] > sizes[3] > 0 and sizes[4] > 0
     tokens = corpus_pipeline.tokenise(spark, docs, root)
     assert tokens.where("n_tokens < 1").count() == 0 and tokens.count() == sizes[4]
 
