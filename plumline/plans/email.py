@@ -291,6 +291,25 @@ def campaign_send_timing(metric_rows: DataFrame) -> DataFrame:
         weighted_mean("click_rate", "emails_sent").alias("click_rate"))
 
 
+def campaign_list_health(growth: DataFrame, monthly: DataFrame,
+                         audiences: DataFrame) -> DataFrame:
+    """Unsubscribed and cleaned shares of each list's subscribers per month, beside its sends.
+
+    Growth takes the month's row with the least ``audience_monthly_id``.
+    Months without campaigns have NULL sends.
+    """
+    keys = ["user_id", "audience_id", "month_start_date"]
+    g = earliest_by(growth, keys, order=["audience_monthly_id"],
+                    columns=["subscribers_total", "unsubscribes", "cleaned"])
+    lists = audiences.select("user_id", "audience_id", "list_id")
+    return g.join(lists, keys[:2], "left").join(
+        monthly.select(*keys, "emails_sent"), keys, "left").select(
+        *keys, "list_id", "subscribers_total", "unsubscribes", "cleaned",
+        nonzero_ratio("unsubscribes", "subscribers_total").alias("unsubscribe_rate"),
+        nonzero_ratio("cleaned", "subscribers_total").alias("cleaned_rate"), "emails_sent",
+        nonzero_ratio("emails_sent", "subscribers_total").alias("sends_per_subscriber"))
+
+
 def audience_campaign_monthly(growth: DataFrame, monthly: DataFrame) -> DataFrame:
     """Audience growth beside campaign results per account, audience and month.
 

@@ -3,19 +3,19 @@ length and foreign-key rules.
 
 The rules are the ones the warehouse schema declares; a relational database
 would refuse such rows, and Parquet tables do not, so this report finds
-them.  Each rule is one aggregation or anti join over the tables; the
+them.  The rules that a row can break on its own are tested in one pass over
+its table; each key is one aggregation and each reference one anti join.  The
 report is their union, one row per violating row (or per repeated key).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-REPORT_SCHEMA = "table_name STRING, rule STRING, columns STRING, row_key STRING, detail STRING"
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -37,7 +37,7 @@ def _rules(table: str, key: tuple[str, ...], not_null=(), lengths=None, refs=Non
     return out
 
 
-# Declared rules of the video and email warehouses (text lengths are varchar limits).
+# Declared rules of the video, email, social and outreach warehouses (text lengths are varchar limits).
 WAREHOUSE_RULES: list[Rule] = [
     *_rules("dim_date", ("date_id",), not_null=("date",), unique=(("date",),),
             lengths={"month_name": 20, "day_name": 20, "holiday_name": 50}),
@@ -73,77 +73,116 @@ WAREHOUSE_RULES: list[Rule] = [
                      "archive_url": 500}),
     *_rules("audience_growth_monthly", ("user_id", "audience_monthly_id"),
             not_null=("month_start_date", "user_id", "audience_id"),
-            refs={("user_id",): ("user_dim", ("user_id",)),
+            refs={("month_start_date",): ("email_date_dim", ("date",)),
+                  ("user_id",): ("user_dim", ("user_id",)),
                   ("user_id", "audience_id"): ("audience_dim", ("user_id", "audience_id"))}),
     *_rules("campaign_monthly", ("user_id", "campaign_monthly_id"),
             not_null=("month_start_date", "user_id", "audience_id"),
-            refs={("user_id",): ("user_dim", ("user_id",)),
+            refs={("month_start_date",): ("email_date_dim", ("date",)),
+                  ("user_id",): ("user_dim", ("user_id",)),
                   ("user_id", "audience_id"): ("audience_dim", ("user_id", "audience_id"))}),
     *_rules("campaign_rank_monthly", ("user_id", "campaign_rank_monthly_id"),
             not_null=("month_start_date", "user_id", "audience_id", "metric_name",
                       "metric_value", "rank_desc", "rank_asc"),
             lengths={"metric_name": 50},
-            refs={("user_id", "audience_id"): ("audience_dim", ("user_id", "audience_id"))}),
+            refs={("month_start_date",): ("email_date_dim", ("date",)),
+                  ("user_id", "audience_id"): ("audience_dim", ("user_id", "audience_id"))}),
+    *_rules("linkedin_account_dim", ("account_id",), unique=(("account_ext_id",),),
+            lengths={"account_ext_id": 255, "account_name": 255, "account_url": 500}),
+    *_rules("linkedin_content_dim", ("content_id",), unique=(("post_ext_id",),),
+            lengths={"post_ext_id": 255, "title": 500, "url": 1000}),
+    *_rules("linkedin_account_daily", ("account_ext_id", "date_id"),
+            refs={("account_ext_id",): ("linkedin_account_dim", ("account_ext_id",)),
+                  ("date_id",): ("dim_date", ("date_id",))}),
+    *_rules("linkedin_post_daily", ("post_ext_id", "date_id"), not_null=("account_ext_id",),
+            refs={("account_ext_id",): ("linkedin_account_dim", ("account_ext_id",)),
+                  ("post_ext_id",): ("linkedin_content_dim", ("post_ext_id",)),
+                  ("date_id",): ("dim_date", ("date_id",))}),
+    *_rules("facebook_page_daily", ("page_ext_id", "date_id"),
+            refs={("date_id",): ("dim_date", ("date_id",))}),
+    *_rules("facebook_post_daily", ("post_ext_id", "date_id"), not_null=("page_ext_id",),
+            refs={("page_ext_id",): ("facebook_page_daily", ("page_ext_id",)),
+                  ("date_id",): ("dim_date", ("date_id",))}),
+    *_rules("outreach_account_dim", ("account_id",), unique=(("account_ext_id",),),
+            lengths={"account_ext_id": 255, "account_name": 255}),
+    *_rules("outreach_campaign_dim", ("campaign_id",), not_null=("account_ext_id",),
+            unique=(("campaign_ext_id",),),
+            lengths={"campaign_ext_id": 255, "campaign_name": 255, "status": 50},
+            refs={("account_ext_id",): ("outreach_account_dim", ("account_ext_id",)),
+                  ("start_date_id",): ("dim_date", ("date_id",)),
+                  ("end_date_id",): ("dim_date", ("date_id",))}),
+    *_rules("outreach_campaign_daily", ("campaign_ext_id", "date_id"),
+            not_null=("account_ext_id",),
+            refs={("campaign_ext_id",): ("outreach_campaign_dim", ("campaign_ext_id",)),
+                  ("account_ext_id",): ("outreach_account_dim", ("account_ext_id",)),
+                  ("date_id",): ("dim_date", ("date_id",))}),
 ]
 
 
-def _key_text(cols) -> F.Column:
+def _key_text(cols) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in cols]))
 
 
-def check_rule(rule: Rule, tables: dict[str, DataFrame],
-               row_key: tuple[str, ...] | None = None) -> DataFrame | None:
-    """Violations of one rule, or None when its table (or referenced table) is absent.
+def _any_null(cols) -> Column:
+    return F.greatest(*[F.col(c).isNull() for c in cols], F.lit(False))
 
-    ``row_key`` names the columns that identify a violating row in the report
-    (default: the rule's own columns).
-    """
-    df = tables.get(rule.table)
-    if df is None:
-        return None
+
+def _row_violation(rule: Rule, row_key: tuple[str, ...]) -> Column:
+    """The report fields of a row that breaks a rule on its own; NULL if it keeps it."""
+    first = F.col(rule.columns[0])
+    if rule.kind == "primary_key":
+        broken, detail = _any_null(rule.columns), F.lit("NULL key")
+    elif rule.kind == "not_null":
+        broken, detail = first.isNull(), F.lit("NULL value")
+    else:
+        broken = F.length(first) > int(rule.arg)
+        detail = F.format_string(f"length %d exceeds {int(rule.arg)}", F.length(first))
+    return F.when(broken, F.struct(
+        F.lit(rule.kind).alias("rule"), F.lit(",".join(rule.columns)).alias("columns"),
+        _key_text(row_key).alias("row_key"), detail.alias("detail")))
+
+
+def row_violations(df: DataFrame, rules: list[Rule], row_key: tuple[str, ...]) -> DataFrame:
+    """Violations of all rules that a row breaks on its own, in one pass over the table."""
+    broken = F.array_compact(F.array(*[_row_violation(r, row_key) for r in rules]))
+    return df.select(F.explode(broken).alias("v")).select("v.*")
+
+
+def repeated_keys(df: DataFrame, rule: Rule) -> DataFrame:
+    """Keys without a NULL that several rows share."""
     cols = list(rule.columns)
-    ident = list(row_key or cols)
-    label = ",".join(cols)
-    head = [F.lit(rule.table).alias("table_name"), F.lit(rule.kind).alias("rule"),
-            F.lit(label).alias("columns")]
-    if rule.kind in ("primary_key", "unique"):
-        keyed = df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)))
-        repeated = keyed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-        out = repeated.select(*head, _key_text(cols).alias("row_key"),
-                              F.format_string("%d rows share the key", "_n").alias("detail"))
-        if rule.kind == "primary_key":
-            nulls = df.where(F.expr(" OR ".join(f"`{c}` IS NULL" for c in cols))).select(
-                *head, _key_text(cols).alias("row_key"), F.lit("NULL key").alias("detail"))
-            out = out.unionByName(nulls)
-        return out
-    if rule.kind == "not_null":
-        return df.where(F.col(cols[0]).isNull()).select(
-            *head, _key_text(ident).alias("row_key"), F.lit("NULL value").alias("detail"))
-    if rule.kind == "max_length":
-        c = cols[0]
-        return df.where(F.length(c) > int(rule.arg)).select(
-            *head, _key_text(ident).alias("row_key"),
-            F.format_string(f"length %d exceeds {int(rule.arg)}", F.length(c)).alias("detail"))
-    if rule.kind == "foreign_key":
-        parent_name, parent_cols = rule.arg
-        parent = tables.get(parent_name)
-        if parent is None:
-            return None
-        keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, cols)]).distinct()
-        child = df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)))
-        orphans = child.join(keys, cols, "left_anti")
-        return orphans.select(*head, _key_text(cols).alias("row_key"),
-                              F.lit(f"no matching {parent_name} row").alias("detail"))
-    raise ValueError(f"unknown rule kind {rule.kind!r}")
+    return df.where(~_any_null(cols)).groupBy(*cols).agg(
+        F.count(F.lit(1)).alias("_n")).where("_n > 1").select(
+        F.lit(rule.kind).alias("rule"), F.lit(",".join(cols)).alias("columns"),
+        _key_text(cols).alias("row_key"),
+        F.format_string("%d rows share the key", "_n").alias("detail"))
+
+
+def orphans(df: DataFrame, rule: Rule, parent: DataFrame) -> DataFrame:
+    """Rows whose reference (without a NULL) names no row of ``parent``."""
+    cols = list(rule.columns)
+    parent_name, parent_cols = rule.arg
+    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, cols)]).distinct()
+    return df.where(~_any_null(cols)).join(keys, cols, "left_anti").select(
+        F.lit(rule.kind).alias("rule"), F.lit(",".join(cols)).alias("columns"),
+        _key_text(cols).alias("row_key"), F.lit(f"no matching {parent_name} row").alias("detail"))
 
 
 def constraint_violations(tables: dict[str, DataFrame],
                           rules: list[Rule] = WAREHOUSE_RULES) -> DataFrame:
-    """Every violation of ``rules`` among ``tables`` (table name to DataFrame)."""
-    keys = {r.table: r.columns for r in rules if r.kind == "primary_key"}
-    parts = [p for p in (check_rule(r, tables, keys.get(r.table)) for r in rules)
-             if p is not None]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every violation of ``rules`` among ``tables`` (table name to DataFrame).
+
+    Rules of absent tables, and references to them, are not checked.
+    """
+    parts = []
+    for name, df in tables.items():
+        own = [r for r in rules if r.table == name]
+        if not own:
+            continue
+        key = next(r.columns for r in own if r.kind == "primary_key")
+        found = [row_violations(df, [r for r in own if r.kind not in ("unique", "foreign_key")], key)]
+        found += [repeated_keys(df, r) for r in own if r.kind in ("primary_key", "unique")]
+        found += [orphans(df, r, tables[r.arg[0]]) for r in own
+                  if r.kind == "foreign_key" and r.arg[0] in tables]
+        parts += [f.select(F.lit(name).alias("table_name"), "*") for f in found]
+    return reduce(DataFrame.unionByName, parts)

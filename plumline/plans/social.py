@@ -99,6 +99,20 @@ def _generated_keys(df: DataFrame, ext_id: str, name: str) -> DataFrame:
     return df.withColumn(name, F.xxhash64(F.col(ext_id)))
 
 
+def _account_dim(rows: DataFrame) -> DataFrame:
+    """Generated ``account_id`` and newest name per external account id."""
+    latest = latest_by(rows.where(F.col("account_ext_id").isNotNull()), ["account_ext_id"],
+                       columns=["account_name"])
+    return _generated_keys(latest, "account_ext_id", "account_id").select(
+        "account_id", "account_ext_id", "account_name")
+
+
+def linkedin_account_dim(social: DataFrame) -> DataFrame:
+    """Account dimension from account and post rows; no export carries the URL."""
+    return _account_dim(social.where(F.col("platform") == "linkedin")).withColumn(
+        "account_url", F.lit(None).cast("string"))
+
+
 def linkedin_content_dim(social: DataFrame) -> DataFrame:
     """Post dimension: generated ``content_id`` per external post id, newest title and URL."""
     latest = latest_by(_rows(social, "linkedin", "post").where(F.col("post_ext_id").isNotNull()),
@@ -157,6 +171,11 @@ def outreach_campaign_daily(activity: DataFrame) -> DataFrame:
         nonzero_ratio("messages_responded", "messages_sent").alias("response_rate"))
 
 
+def outreach_account_dim(activity: DataFrame) -> DataFrame:
+    """Outreach account dimension."""
+    return _account_dim(activity)
+
+
 def outreach_campaign_dim(activity: DataFrame) -> DataFrame:
     """Campaign dimension: generated ``campaign_id``, newest name, status and date keys."""
     latest = latest_by(activity, ["campaign_ext_id"],

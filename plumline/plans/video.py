@@ -648,3 +648,20 @@ def approx_active_videos(daily: DataFrame, rsd: float = 0.01) -> DataFrame:
             .groupBy(month_start("date").alias("month_start_date"))
             .agg(F.approx_count_distinct("video_id", rsd).cast("double").alias("active_videos")))
 
+
+def tag_performance(daily: DataFrame, video_pages: DataFrame) -> DataFrame:
+    """Views, watch time and engagements of each channel's videos by tag.
+
+    Tags are compared trimmed and in lower case.  A video counts in full, and
+    once, under each of its tags.
+    """
+    tag = F.lower(F.regexp_replace("tag", r"(?U)^\s+|\s+$", ""))
+    tags = video_items(video_pages).select(
+        "channel_id", "video_id", F.explode("item.snippet.tags").alias("tag")).select(
+        "channel_id", "video_id", tag.alias("tag")).where("tag != ''").distinct()
+    sums = ["views", "watch_time_hours", "engagements_total"]
+    totals = daily.groupBy("video_id").agg(*[F.sum(c).alias(c) for c in sums])
+    return tags.join(totals, "video_id", "left").groupBy("channel_id", "tag").agg(
+        F.count(F.lit(1)).alias("videos"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in sums]).withColumn(
+        "engagement_rate", nonzero_ratio("engagements_total", "views"))

@@ -141,6 +141,13 @@ def audience_campaign_monthly(spark: SparkSession, root: str) -> DataFrame:
     return em.audience_campaign_monthly(mart.audience_growth_monthly(), mart.campaign_monthly())
 
 
+def campaign_list_health(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly unsubscribed and cleaned shares of each list, beside sends per subscriber."""
+    mart = EmailMart(spark, root)
+    return em.campaign_list_health(mart.audience_growth_monthly(), mart.campaign_monthly(),
+                                   mart.audience_dim())
+
+
 # ---------------------------------------------------------------- video
 
 def report_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -253,6 +260,12 @@ def videos_published_daily(spark: SparkSession, root: str) -> DataFrame:
     return vi.videos_published_daily(vi.video_dim(Landing(spark, root).video_pages))
 
 
+def tag_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Views and engagement by video tag and channel."""
+    land = Landing(spark, root)
+    return vi.tag_performance(vi.video_daily_metrics(land.report_pages), land.video_pages)
+
+
 def video_lifetime_totals(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime totals per video."""
     land = Landing(spark, root)
@@ -335,6 +348,11 @@ def linkedin_post_rank_weekly(spark: SparkSession, root: str) -> DataFrame:
     return so.linkedin_post_rank_weekly(linkedin_post_daily(spark, root))
 
 
+def linkedin_account_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Professional-network account dimension."""
+    return so.linkedin_account_dim(Landing(spark, root).social_metrics)
+
+
 def linkedin_content_dim(spark: SparkSession, root: str) -> DataFrame:
     """Professional-network content dimension."""
     return so.linkedin_content_dim(Landing(spark, root).social_metrics)
@@ -360,6 +378,11 @@ def outreach_campaign_daily(spark: SparkSession, root: str) -> DataFrame:
     return so.outreach_campaign_daily(Landing(spark, root).outreach_activity)
 
 
+def outreach_account_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Outreach account dimension."""
+    return so.outreach_account_dim(Landing(spark, root).outreach_activity)
+
+
 def outreach_campaign_dim(spark: SparkSession, root: str) -> DataFrame:
     """Outreach campaign dimension."""
     return so.outreach_campaign_dim(Landing(spark, root).outreach_activity)
@@ -541,7 +564,16 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
         "dim_content_length": cal.content_length_dim(spark),
         "fact_youtube_video_daily": vi.enrich_video_facts(vi.video_daily_metrics(pages), videos),
         "fact_youtube_channel_daily": bf.channel_fact_rows(vi.channel_daily_metrics(pages)),
-        **{k: v for k, v in email_tables(spark, root).items() if k != "email_date_dim"},
+        **email_tables(spark, root),
+        "linkedin_account_dim": so.linkedin_account_dim(land.social_metrics),
+        "linkedin_content_dim": so.linkedin_content_dim(land.social_metrics),
+        "linkedin_account_daily": so.linkedin_account_daily(land.social_metrics),
+        "linkedin_post_daily": so.linkedin_post_daily(land.social_metrics),
+        "facebook_page_daily": so.facebook_page_daily(land.social_metrics),
+        "facebook_post_daily": so.facebook_post_daily(land.social_metrics),
+        "outreach_account_dim": so.outreach_account_dim(land.outreach_activity),
+        "outreach_campaign_dim": so.outreach_campaign_dim(land.outreach_activity),
+        "outreach_campaign_daily": so.outreach_campaign_daily(land.outreach_activity),
     }
     wh = Warehouse(spark, run_dir(spark, "constraint-check"))
     for name, df in tables.items():
