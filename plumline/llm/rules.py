@@ -60,9 +60,9 @@ def repeated_words(words: Column) -> Column:
                                                                       F.lit(3)))),
             zero, lambda total, n: total + n))
 
-    windows = let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.transform(
-        F.slice(h, 1, F.greatest(F.size(h) - 2, F.lit(0))),
-        lambda x, i: F.xxhash64(x, h[i + 1], h[i + 2])))
+    # The last two windows lack words, and so equal no other.
+    windows = let(words, lambda ws: F.transform(
+        ws, lambda w, i: F.xxhash64(w, F.get(ws, i + 1), F.get(ws, i + 2))))
     return let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), zero)
                .otherwise(covered(w)))
 
@@ -78,7 +78,8 @@ def text_counts(documents: DataFrame, *keep: str) -> DataFrame:
         F.array(*per_class).alias("classes"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
         .alias("n_dup_lines"))
-    common = F.filter(F.transform("words", F.lower), lambda w: w.isin(VOCABULARY))
+    short = F.filter("words", lambda w: F.length(w) <= max(map(len, VOCABULARY)))
+    common = F.filter(F.transform(short, F.lower), lambda w: w.isin(VOCABULARY))
     return df.select(
         *keep, F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
@@ -97,20 +98,28 @@ def _with_rest(total: str | Column, counts: Column) -> Column:
         total - F.aggregate(c, F.lit(0).cast("long"), lambda a, n: a + n))))
 
 
-def divergence(counts: Column, reference: list[float]) -> Column:
-    """Jensen-Shannon distance (0 to 1) of a histogram from a reference; NULL if it is empty."""
-    total = F.aggregate(counts, F.lit(0.0), lambda a, n: a + n)
-
-    def part(share: Column, mean: Column) -> Column:
-        return F.when(share > 0, share * F.log2(share / mean)).otherwise(0.0)
-
-    def parts(n: Column, q: Column) -> Column:
-        return let(total, lambda t: let(n / F.nullif(t, F.lit(0.0)), lambda p: let(
-            (p + q) / 2, lambda m: (part(p, m) + part(q, m)) / 2)))
+def nearest_divergence(counts: Column, references: list[list[float]]) -> Column:
+    """Least Jensen-Shannon distance (0 to 1) of a histogram from any reference.
 
-    summed = F.aggregate(F.zip_with(counts, F.array(*map(F.lit, reference)), parts),
-                         F.lit(0.0), lambda a, x: a + x)
-    return F.sqrt(F.greatest(summed, F.lit(0.0)))
+    NULL for an empty histogram and where there is no reference.
+    """
+    def part(share: Column, other: Column) -> Column:
+        return F.when(share > 0, share * F.log2(2 * share / (share + other))).otherwise(0.0)
+
+    def distance(shares: Column, reference: list[float]) -> Column:
+        # A class that one side lacks adds half the other side's share.
+        parts = F.zip_with(shares, F.array(*map(F.lit, reference)), lambda p, q: F.when(
+            p == 0, q).otherwise(part(p, q) + part(q, p)))
+        summed = F.aggregate(parts, F.lit(0.0), lambda a, x: a + x)
+        return F.sqrt(F.greatest(summed / 2, F.lit(0.0)))
+
+    if not references:
+        return F.lit(None).cast("double")
+    total = F.aggregate(counts, F.lit(0.0), lambda a, n: a + n)
+    # The total and the shares are computed once per histogram, not once per class.
+    shares = let(total, lambda t: F.when(t > 0, F.transform(counts, lambda n: n / t)))
+    return let(shares, lambda s: F.when(s.isNotNull(), F.array_min(F.array(
+        *[distance(s, r) for r in references]))))
 
 
 def language_references(counts: DataFrame) -> dict[str, dict[str, list[float]]]:
@@ -133,8 +142,7 @@ def verdicts(counts: DataFrame, references: dict[str, dict[str, list[float]]],
     words; ``kept`` is true for those that pass the distance limits as well.
     """
     def nearest(column: str) -> Column:
-        found = [divergence(F.col(column), r[column]) for r in references.values()]
-        return F.array_min(F.array(*found)) if found else F.lit(None).cast("double")
+        return nearest_divergence(F.col(column), [r[column] for r in references.values()])
 
     n = F.col("n_words")
     failed = (n < limits.min_words) | (100 * F.col("n_repeat_words")

@@ -1,9 +1,12 @@
 """Quality rules against a brute-force count over small texts."""
 
+import math
 import random
 import re
 from collections import Counter
 
+import pytest
+
 from plumline.llm import rules
 
 SCHEMA = "doc_id long, text string, lang string, words string"
@@ -47,3 +50,21 @@ def test_prose_stays_and_shouting_tables_go(spark):
     assert all(kept[i] for i in range(40)) and not kept[99] and not kept[100]
     assert rules.judged(df.limit(0)).count() == 0
     assert rules.judged(df.where("lang is null")).where("kept").count() == 1
+
+
+def distance(counts, reference):
+    p = [n / sum(counts) for n in counts]
+    m = [(a + b) / 2 for a, b in zip(p, reference)]
+    return math.sqrt(max(0.0, sum(x * math.log2(x / y) for side in (p, reference)
+                                  for x, y in zip(side, m) if x) / 2))
+
+
+def test_divergence_from_the_nearest_reference(spark):
+    references = [[0.5, 0.5, 0.0], [0.1, 0.2, 0.7]]
+    histograms = [[1, 1, 0], [3, 0, 0], [0, 0, 4], [2, 3, 5], [0, 0, 0]]
+    df = spark.createDataFrame([(h,) for h in histograms], "h array<long>")
+    got = [r[0] for r in df.select(rules.nearest_divergence(df.h, references)).collect()]
+    for h, d in zip(histograms[:-1], got):
+        assert d == pytest.approx(min(distance(h, r) for r in references), abs=1e-9)
+    assert got[-1] is None
+    assert df.select(rules.nearest_divergence(df.h, [])).head()[0] is None
