@@ -54,13 +54,22 @@ def number_within_pages(rows: DataFrame, group_cols: Sequence[str], page_cols: S
         for n in counters}).drop(*[f"_{k}_{n}" for n in counters for k in "for"])
 
 
-def number_in_order(df: DataFrame, group_cols: Sequence[str], order: Sequence[str | Column],
-                    name: str = "position") -> DataFrame:
-    """Add ``name``: 1-based row number within each group by ``order``.
+def number_in_order(df: DataFrame, group_cols: Sequence[str], page_cols: Sequence[str],
+                    order: Sequence[str | Column], name: str = "position") -> DataFrame:
+    """Add ``name``: 1-based row number within each group by ``page_cols``, then ``order``.
 
-    For aggregated tables whose groups are bounded by calendar and dimension
-    sizes (months x audiences x metrics of one account), not by raw rows.
+    Rows need no landed pages: equal ``page_cols`` (such as a month) form a
+    page, so a group's rows are sorted one page per task.  NULL keys match
+    each other and come first.
     """
-    keys = [F.col(o) if isinstance(o, str) else o for o in order]
-    w = Window.partitionBy(*group_cols).orderBy(*keys)
-    return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+    keys = [*group_cols, *page_cols]
+    earlier = (Window.partitionBy(*group_cols).orderBy(*page_cols)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *[F.col(k).alias(f"_key_{k}") for k in keys],
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
+    ranked = df.withColumn("_rank", F.row_number().over(
+        Window.partitionBy(*keys).orderBy(*order)))
+    same_page = [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]
+    return ranked.join(offsets, same_page).select(
+        *df.columns, (F.col("_offset") + F.col("_rank")).cast("bigint").alias(name))

@@ -2,12 +2,12 @@
 
 The backfill upserts the four dimensions (channel, video, calendar, content
 length), then the daily video and channel facts of every month chunk not yet
-merged, as one plan per table over all pending months.  Facts are stored by
-month, and a run rewrites only the months of its pending chunks.  Progress is
+merged.  The facts of all pending months are computed in one plan per table and
+stored by month; each month is then merged and recorded in turn.  Progress is
 a ledger table of (channel_id, chunk_key, video_id, state) rows: ``done`` per
 finished video of a chunk and ``merged`` (with NULL ``video_id``) per stored
 chunk.
-The ledger is append-only: each run adds the rows of the work it finished.
+The ledger is append-only: each merged month adds the rows of its work.
 Ledger rows are written only after the facts they describe are stored, so a
 run that stops at any point is resumed by running it again: finished chunks
 are skipped, and anything not recorded is recomputed and upserted again,
@@ -25,6 +25,7 @@ from plumline.functions.columns import date_key
 from plumline.operators.upsert import upsert
 from plumline.plans import calendar as cal
 from plumline.plans import video as vi
+from plumline.session import run_dir
 from plumline.sources.landed import Landing
 from plumline.sources.warehouse import MONTH, Warehouse
 
@@ -224,22 +225,51 @@ class VideoBackfill:
         example ``chunk_end < '2025-01-01'``); omitted, every chunk is done.
         """
         dims = self.upsert_dimensions()
-        _, _, todo_chunks, todo_videos, ledger = self.plan(dims, chunk_filter)
+        _, _, todo_chunks, todo_videos, _ = self.plan(dims, chunk_filter)
         todo_chunks = todo_chunks.cache()
-        if not todo_chunks.isEmpty():
-            # Chunks are calendar months, so this list is bounded by the calendar.
-            months = [r[0] for r in
-                      todo_chunks.select(date_month_id("chunk_start")).distinct().collect()]
-            pages = self.land.report_pages
-            source = chunk_video_facts(vi.video_daily_rows(pages), dims["dim_video"],
-                                       todo_chunks, todo_videos)
-            self._merge_months(VIDEO_FACTS, VIDEO_FACT_SCHEMA, source, upsert_video_daily,
-                               months)
-            channel_source = chunk_channel_facts(vi.channel_daily_metrics(pages), todo_chunks)
-            self._merge_months(CHANNEL_FACTS, CHANNEL_FACT_SCHEMA, channel_source,
-                               upsert_channel_daily, months)
-            # Facts are stored; only now is the work recorded as finished.
-            # Pending work excludes recorded work, so these rows are all new.
-            self.wh.append(LEDGER, progress_rows(todo_videos, todo_chunks))
+        # Chunks are calendar months, so this list is bounded by the calendar.
+        months = sorted(r[0] for r in todo_chunks.select(date_month_id("chunk_start"))
+                        .distinct().collect())
+        if months:
+            fresh = self._stage_months(dims["dim_video"], todo_chunks, todo_videos, months)
+            for month in months:
+                self.merge_month(fresh, month)
         todo_chunks.unpersist()
         return self.wh.read(VIDEO_FACTS, VIDEO_FACT_SCHEMA)
+
+    def _stage_months(self, video_dim: DataFrame, chunks: DataFrame, videos: DataFrame,
+                      months: list[int]) -> Warehouse:
+        """Compute the facts and ledger rows of pending chunks once, stored by month.
+
+        The month filters stand on grouping keys, so reports of other months
+        are dropped before they are stitched.
+        """
+        fresh = Warehouse(self.spark, run_dir(self.spark, "backfill-months"))
+        pages = self.land.report_pages
+        pending = date_month_id("date").isin(months)
+        facts = {
+            VIDEO_FACTS: chunk_video_facts(vi.video_daily_rows(pages).where(pending), video_dim,
+                                           chunks, videos),
+            CHANNEL_FACTS: chunk_channel_facts(vi.channel_daily_metrics(pages).where(pending),
+                                               chunks),
+        }
+        for name, rows in facts.items():
+            fresh.write_months(name, rows.withColumn(MONTH, month_id()))
+        # A chunk's key starts with its first day.
+        first_day = F.to_date(F.substring("chunk_key", 1, 10))
+        fresh.write_months(LEDGER, progress_rows(videos, chunks).withColumn("_day", first_day)
+                           .withColumn(MONTH, date_month_id("_day")).drop("_day"))
+        return fresh
+
+    def merge_month(self, fresh: Warehouse, month: int) -> None:
+        """Upsert one month's facts from ``fresh``, then record its work as finished.
+
+        A run that stops between months keeps all months merged so far.
+        """
+        for name, schema, merge in ((VIDEO_FACTS, VIDEO_FACT_SCHEMA, upsert_video_daily),
+                                    (CHANNEL_FACTS, CHANNEL_FACT_SCHEMA, upsert_channel_daily)):
+            if month in fresh.month_versions(name):
+                self._merge_months(name, schema, fresh.read_months(name, schema, [month]), merge,
+                                   [month])
+        # Pending work excludes recorded work, so these rows are all new.
+        self.wh.append(LEDGER, fresh.read_months(LEDGER, LEDGER_SCHEMA, [month]))

@@ -233,9 +233,8 @@ def campaign_monthly(report_metrics: DataFrame) -> DataFrame:
     rolled = report_metrics.groupBy(*keys).agg(
         *[F.sum(c).alias(c) for c in COUNTS],
         *[weighted_mean(r, "emails_sent").alias(r) for r in RATES])
-    numbered = number_in_order(rolled, ["user_id"],
-                               ["month_start_date", F.col("audience_id").asc_nulls_last()],
-                               "campaign_monthly_id")
+    numbered = number_in_order(rolled, ["user_id"], ["month_start_date"],
+                               [F.col("audience_id").asc_nulls_last()], "campaign_monthly_id")
     return numbered.select("campaign_monthly_id", *keys, *COUNTS, *RATES)
 
 
@@ -246,8 +245,8 @@ def campaign_rank_monthly(monthly: DataFrame, keep: int = 10) -> DataFrame:
     metric_order = F.array_position(F.array(*[F.lit(m) for m in RANK_METRICS]),
                                     F.col("metric_name"))
     numbered = number_in_order(ranked.withColumn("_metric_order", metric_order), ["user_id"],
-                               ["month_start_date", "_metric_order",
-                                F.col("audience_id").asc_nulls_last()],
+                               ["month_start_date", "_metric_order"],
+                               [F.col("audience_id").asc_nulls_last()],
                                "campaign_rank_monthly_id")
     return numbered.select("campaign_rank_monthly_id", "month_start_date", "user_id",
                            "audience_id", "metric_name", "metric_value", "rank_desc", "rank_asc")

@@ -35,12 +35,11 @@ def test_resumed_backfill_equals_an_uninterrupted_one(spark, root, one_shot, scr
     assert first_months and max(first_months) < 202501
     again = rows(resumed.run(), FACT_KEY)
     assert again == facts
-    assert len(resumed.wh.versions(bf.VIDEO_FACTS)) == len(partial_versions) + 1
-    # The resumed run wrote only the months of its own chunks.
+    # The resumed run wrote only the months of its own chunks, one version each.
     newest = resumed.wh.month_versions(bf.VIDEO_FACTS)
-    latest = resumed.wh.versions(bf.VIDEO_FACTS)[-1]
-    rewritten = {m for m, v in newest.items() if v == latest}
+    rewritten = {m: v for m, v in newest.items() if v not in partial_versions}
     assert rewritten and min(rewritten) >= 202501
+    assert len(resumed.wh.versions(bf.VIDEO_FACTS)) == len(partial_versions) + len(rewritten)
     assert {m: v for m, v in newest.items() if m < 202501} == first_months
     merged = resumed.wh.read_appended(bf.LEDGER, bf.LEDGER_SCHEMA).where("state = 'merged'")
     assert merged.count() == merged.select("channel_id", "chunk_key").distinct().count()
@@ -51,6 +50,38 @@ def test_resumed_backfill_equals_an_uninterrupted_one(spark, root, one_shot, scr
             rows(job.wh.read(name), bf.DIMENSION_KEYS[name])
 
 
+class Stopped(Exception):
+    pass
+
+
+def test_a_run_stopped_between_months_keeps_the_merged_ones(spark, root, one_shot, scratch,
+                                                            monkeypatch):
+    _, facts = one_shot
+    job = bf.VideoBackfill(spark, root, scratch, T.AS_OF)
+    merge_month, merged = job.merge_month, []
+
+    def stop_after_three(fresh, month):
+        if len(merged) == 3:
+            raise Stopped
+        merge_month(fresh, month)
+        merged.append(month)
+
+    monkeypatch.setattr(job, "merge_month", stop_after_three)
+    with pytest.raises(Stopped):
+        job.run()
+    before = job.wh.month_versions(bf.VIDEO_FACTS)
+    assert set(before) <= set(merged)
+    resumed = bf.VideoBackfill(spark, root, scratch, T.AS_OF)
+    staged = []
+    stage = resumed._stage_months
+    monkeypatch.setattr(resumed, "_stage_months",
+                        lambda *args: staged.extend(args[-1]) or stage(*args))
+    assert rows(resumed.run(), FACT_KEY) == facts
+    assert staged and min(staged) > max(merged)
+    after = resumed.wh.month_versions(bf.VIDEO_FACTS)
+    assert {m: after[m] for m in before} == before
+
+
 def test_rerun_without_new_landings_changes_no_fact_table(spark, root, one_shot):
     job, facts = one_shot
     before = job.wh.versions(bf.VIDEO_FACTS)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from plumline.operators.aggregates import weighted_mean
 from plumline.operators.latest import latest_by
 from plumline.operators.ranking import two_sided_ranks
-from plumline.operators.sequence import number_within_pages
+from plumline.operators.sequence import number_in_order, number_within_pages
 from plumline.operators.upsert import upsert
 
 from collected import rows
@@ -125,3 +125,14 @@ def test_weighted_means_of_very_large_and_very_small_values(spark):
                                 ("c", None, 1), ("c", 5.0, 0)], "k string, v double, w long")
     got = {r.k: r.m for r in df.groupBy("k").agg(weighted_mean("v", "w").alias("m")).collect()}
     assert got == {"a": (2e10 + 1) / 2, "b": 4e-13, "c": None}
+
+
+def test_numbering_by_page_matches_a_row_number_when_one_account_holds_most_rows(spark):
+    data = [("big", m, a) for m in (3, 1, 2, None) for a in (None, *range(40))]
+    data += [("small", 1, 7), ("small", 2, None), (None, 1, 1), (None, 1, 2)]
+    df = spark.createDataFrame(data, "user string, month int, audience int")
+    last = F.col("audience").asc_nulls_last()
+    got = number_in_order(df, ["user"], ["month"], [last], "n")
+    plain = df.withColumn("n", F.row_number().over(
+        Window.partitionBy("user").orderBy("month", last)).cast("bigint"))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, plain.collect()))
