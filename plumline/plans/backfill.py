@@ -232,7 +232,12 @@ class VideoBackfill:
                         .distinct().collect())
         if months:
             fresh = self._stage_months(dims["dim_video"], todo_chunks, todo_videos, months)
-            for month in months:
+            busy = fresh.month_versions(VIDEO_FACTS) | fresh.month_versions(CHANNEL_FACTS)
+            idle = [m for m in months if m not in busy]
+            if idle:
+                # Months without reports have nothing to merge, and are recorded together.
+                self.wh.append(LEDGER, fresh.read_months(LEDGER, LEDGER_SCHEMA, idle))
+            for month in sorted(busy):
                 self.merge_month(fresh, month)
         todo_chunks.unpersist()
         return self.wh.read(VIDEO_FACTS, VIDEO_FACT_SCHEMA)
