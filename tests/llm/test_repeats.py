@@ -49,6 +49,20 @@ def test_repeated_line_runs_go(spark):
         assert got[k].n_chars == len(got[k].text)
 
 
+def test_short_line_runs_go_whole(spark):
+    runs = [[line(9) for _ in range(n)] for n in (2, 3, 4, 5, 6) for _ in range(6)]
+    runs.append([line(9), "", line(9), line(9)])
+    texts = {k: "\n".join([line(7), *run, line(7)]) for k, run in enumerate(runs)}
+    again = {100 + k: [line(7), *run, line(7)] for k, run in enumerate(runs)}
+    alone = f"{line(7)}\n{runs[0][0]}\n{line(7)}"
+    overlapping = "\n".join([line(7)] * 3)
+    df = table(spark, [*texts.items(), *((k, "\n".join(x)) for k, x in again.items()),
+                       (200, alone), (201, overlapping)])
+    got = {r.doc_id: r.text for r in line_chunks.without_repeated_lines(df).collect()}
+    assert got == texts | {k: f"{x[0]}\n{x[-1]}" for k, x in again.items()} | {
+        200: alone, 201: overlapping}
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     text = "\n".join(line(30) for _ in range(9))
     df = table(spark, [(1, text), (1, text), (None, text), (None, None)])
