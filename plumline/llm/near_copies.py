@@ -156,6 +156,25 @@ def one_of_each(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame
     return repeated(documents, heads.union(alone).withColumn("times", F.lit(1)))
 
 
+def block_pairs(around: DataFrame) -> DataFrame:
+    """Each node of the neighbourhoods (node, root) once for every two blocks to compare.
+
+    ``pack`` names the rows that one task holds at a time: two blocks of a large
+    neighbourhood, or several whole neighbourhoods of one block.
+    """
+    n_blocks = around.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("k"))
+    packs = max(1, -(-around.count() // BLOCK))
+    members = around.join(n_blocks, "root").withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.col("k")).cast("int"))
+    pairs = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("k") - 1))).select(
+        "node", "root", "k", "block", F.least("block", "other").alias("one"),
+        F.greatest("block", "other").alias("two"))
+    alone = F.struct("root", "one", "two")
+    shared = F.struct(F.pmod(F.xxhash64("root"), F.lit(packs)).alias("root"),
+                      F.lit(-1).alias("one"), F.lit(-1).alias("two"))
+    return pairs.withColumn("pack", F.when(F.col("k") > 1, alone).otherwise(shared)).drop("k")
+
+
 def _classified(documents: DataFrame, threshold: float) -> DataFrame:
     """Key, id, class root, class id and number of links of every document."""
     sketches = stored(documents.select(
@@ -171,15 +190,7 @@ def _classified(documents: DataFrame, threshold: float) -> DataFrame:
     around = stored(components(bands.join(shared, "band").select(F.col("node").alias("a"), "b")),
                     "neighbourhoods")
 
-    n_blocks = around.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("k"))
-    members = around.join(n_blocks, "root").join(nodes, "node").withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("k")).cast("int"))
-    pairs = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("k") - 1))).select(
-        "node", "first", "copies", "block", F.struct(
-            "root", F.least("block", "other").alias("one"), F.greatest("block", "other")
-            .alias("two")).alias("pair"))
-    # Small neighbourhoods share a group of about two blocks' size.
-    packs = max(1, -(-around.count() // BLOCK))
+    pairs = block_pairs(around).join(nodes, "node")
     fewest = fewest_matches(threshold)
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
@@ -190,8 +201,7 @@ def _classified(documents: DataFrame, threshold: float) -> DataFrame:
     found = stored(
         holders.join(pairs, (F.col("of") == F.col("node")) & F.col("doc_id").eqNullSafe(
             F.col("first"))).select(
-            "node", "copies", "block", "pair.*", "shingles",
-            F.pmod(F.xxhash64("pair"), F.lit(packs)).alias("pack"))
+            "node", "copies", "block", "root", "one", "two", "shingles", "pack")
         .groupBy("pack").applyInPandas(verify, "node long, leads long, links long"), "links")
 
     linked = components(found.select(F.col("node").alias("a"), F.col("leads").alias("b")))

@@ -43,6 +43,18 @@ def test_classes_match_all_pairs(spark, monkeypatch):
     assert got == by_hand(texts)
 
 
+def test_a_task_holds_two_blocks_of_a_large_neighbourhood(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK", 50)
+    around = spark.range(2000).selectExpr("id node", "if(id < 1500, 0, id - id % 5) root")
+    pairs = near_copies.block_pairs(around)
+    sizes = [r["count"] for r in pairs.groupBy("pack").count().collect()]
+    assert max(sizes) <= 4 * near_copies.BLOCK
+    # Every two nodes of the large neighbourhood meet in one task.
+    large = pairs.where("root = 0").select("node", "pack")
+    met = large.where("node < 20").join(large.withColumnRenamed("node", "other"), "pack")
+    assert met.select("node", "other").distinct().count() == 20 * 1500
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     df = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"),
                                 (None, "z z"), (None, None)], "doc_id long, text string")
