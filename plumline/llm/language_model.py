@@ -1,16 +1,17 @@
 """Bigram language model in a log-frequency Bloom filter.
 
-Counts of words and word pairs come from the whole corpus.  Those that make up
-at least MIN_SHARE of all tokens form the model that every worker gets: there
-are at most 1 / MIN_SHARE of either, whatever the size of the corpus.  Pair
-counts are quantised on a logarithmic scale, and a pair with level n is entered
-into the Bloom filter n times, as (pair, 1) to (pair, n).  A lookup probes
-level after level until one is missing.
-
-A pair in the filter has its discounted relative frequency.  Any other pair
-backs off to the smoothed frequency of its word, scaled so that the words after
-a history add up to 1.  Rare words never stand in a stored pair; their counts
-are joined in exactly.
+Counts of all words and word pairs come from the whole corpus.  Those that make
+up at least MIN_SHARE of all tokens go to every worker: there are at most
+1 / MIN_SHARE of either, whatever the size of the corpus.  Pair counts are
+quantised on a logarithmic scale, and a pair with level n is entered into the
+Bloom filter n times, as (pair, 1) to (pair, n).  A lookup probes level after
+level until one is missing.  All rarer words and pairs, down to those seen once,
+are joined in from their tables, which are spread over all tasks.  A word or pair
+scores the same by either way, so scores do not depend on where the border lies.
+
+A word's probability after a history is the pair's discounted relative frequency
+plus the word's smoothed frequency times what the discounts have left over, so
+the words after a history add up to 1.
 
 NULL and empty texts hold only the end token.  Repeated rows and ids count and
 score as documents of their own.  Without training texts, all words are unseen.
@@ -95,53 +96,70 @@ class Bloom:
         return found
 
 
+def level_of(n: np.ndarray) -> np.ndarray:
+    """Level (from 0) of a count on the logarithmic scale."""
+    return np.floor(np.log(n) / np.log(LEVEL_RATIO) + 1e-9).astype(np.int64)
+
+
+def discounted(n: Column) -> Column:
+    """The least count on the level of ``n``, less the discount."""
+    level = F.floor(F.log(n) / F.log(F.lit(LEVEL_RATIO)) + 1e-9)
+    return F.ceil(F.pow(F.lit(LEVEL_RATIO), level) - 1e-9) - DISCOUNT
+
+
 class PairModel:
-    """Frequent words with their counts and back-off weights, and the filter of pair counts."""
+    """Frequent words with their counts and left-over shares, and the filter of pair counts."""
 
     def __init__(self, words: pd.DataFrame, frequent_pairs: pd.DataFrame, total: int, distinct: int):
         words = words.assign(gram=words["gram"].to_numpy(np.int64).view(np.uint64)
                              ).sort_values("gram")
         self.words = words["gram"].to_numpy()
         self.counts = words["n"].to_numpy(float)
+        self.left = words["left"].to_numpy(float)
         self.smoothed = (self.counts + 0.5) / (total + 0.5 * (distinct + 1))
-        grams = frequent_pairs["gram"].to_numpy(np.int64).view(np.uint64)
-        n = frequent_pairs["n"].to_numpy(float)
-        self.least = n.min(initial=np.inf)
-        levels = 1 + np.floor(np.log(n / self.least) / np.log(LEVEL_RATIO) + 1e-9).astype(np.int64)
-        self.filter = Bloom(grams, levels)
-        # Probability that stored pairs take from each history, by model and by word frequency.
-        top = self.words >> np.uint64(32)
-        before = np.minimum(np.searchsorted(top, grams >> np.uint64(32)), len(top) - 1)
-        after = np.minimum(np.searchsorted(top, grams & np.uint64(0xFFFFFFFF)), len(top) - 1)
-        taken = np.bincount(before, self.pair_count(levels), len(top)) / np.maximum(self.counts, 1)
-        plain = np.bincount(before, self.smoothed[after], len(top))
-        self.back_off = np.log10(np.clip(1 - taken, 1e-3, 1) / np.clip(1 - plain, 1e-3, 1))
+        levels = level_of(frequent_pairs["n"].to_numpy(float))
+        self.least = levels.min() if len(levels) else 0
+        self.filter = Bloom(frequent_pairs["gram"].to_numpy(np.int64).view(np.uint64),
+                            levels - self.least + 1)
 
     def pair_count(self, levels: np.ndarray) -> np.ndarray:
-        """Discounted count that a level stands for: the middle of its range."""
-        return self.least * LEVEL_RATIO ** (levels - 0.5) - DISCOUNT
+        """Discounted count that a level of the filter stands for: the least one on it."""
+        return np.ceil(LEVEL_RATIO ** (levels + self.least - 1.0) - 1e-9) - DISCOUNT
 
-    def score(self, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per token: whether it is frequent, its base log10 probability, and the model's.
+    def score(self, sequence: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Per token: whether it and its pair are frequent, its base log10 probability, and the model's.
 
-        Rare tokens have 0 for the log10 of their own smoothed frequency.
+        What rare words add, as a word and as the history of the next one, and
+        what rare pairs add is left out.
         """
         if not len(self.words):
-            return np.zeros(len(sequence), bool), np.zeros(len(sequence)), np.zeros(len(sequence))
+            return (np.zeros(len(sequence), bool), np.ones(len(sequence), bool),
+                    np.zeros(len(sequence)), np.zeros(len(sequence)))
         place = np.minimum(np.searchsorted(self.words, sequence), len(self.words) - 1)
         frequent = self.words[place] == sequence
         base = np.where(frequent, np.log10(self.smoothed[place]), 0.0)
-        end = np.searchsorted(self.words, END)
-        before = np.r_[end, place[:-1]]
-        model = base + np.where(np.r_[True, frequent[:-1]], self.back_off[before], 0.0)
-        both = np.flatnonzero(frequent & np.r_[True, frequent[:-1]])
+        before = np.r_[np.searchsorted(self.words, END), place[:-1]]
+        known_before = np.r_[True, frequent[:-1]]
+        model = base + np.where(known_before, np.log10(self.left[before]), 0.0)
+        both = np.flatnonzero(frequent & known_before)
         levels = self.filter.levels(pairs(sequence)[both])
         both, levels = both[levels > 0], levels[levels > 0]
-        model[both] = np.log10(np.minimum(1.0, self.pair_count(levels) / self.counts[before[both]]))
-        return frequent, base, model
+        model[both] = np.log10(np.minimum(1.0, self.pair_count(levels) / self.counts[before[both]]
+                                          + self.left[before[both]] * self.smoothed[place[both]]))
+        paired = np.zeros(len(sequence), bool)
+        paired[both] = True
+        return frequent, paired, base, model
 
 
-PARTS = ("n_tokens long, n_frequent long, base double, model double, rare array<long>")
+def _lists(values: np.ndarray, chosen: np.ndarray, first: np.ndarray) -> pa.ListArray:
+    """The chosen values of each text as a list."""
+    ends = np.cumsum(np.add.reduceat(chosen, first, dtype=np.int64))
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()),
+                                    pa.array(values[chosen].view(np.int64)))
+
+
+PARTS = ("n_tokens long, n_frequent long, base double, model double, rare array<long>, "
+         "rare_pairs array<long>")
 
 
 def scored(documents: DataFrame, held_out: Column, min_share: float = MIN_SHARE) -> DataFrame:
@@ -153,40 +171,66 @@ def scored(documents: DataFrame, held_out: Column, min_share: float = MIN_SHARE)
     counts = texts.where(~F.col("held_out")).select("text").mapInArrow(
         _counts, "is_pair boolean, gram long, n long").groupBy("is_pair", "gram").agg(
         F.sum("n").alias("n"))
-    # A pair that was seen once says nothing about the next text.
-    counts = stored(counts.where("not is_pair or n > 1"), "token-counts")
-    words = counts.where("not is_pair").select("gram", "n")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).head()
-    frequent = counts.where(F.col("n") >= min_share * total)
-    model = PairModel(frequent.where("not is_pair").toPandas(),
-                      frequent.where("is_pair").toPandas(), total, distinct)
+    counts = stored(counts, "token-counts")
+    pair_counts = counts.where("is_pair").select("gram", "n")
+    total, distinct = counts.where("not is_pair").agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).head()
+
+    def smoothed(n: Column) -> Column:
+        return (F.coalesce(n, F.lit(0)) + 0.5) / (total + 0.5 * (distinct + 1))
+
+    # Pairs name their words by the upper half of the hash.
+    before, after = F.shiftrightunsigned("gram", 32), F.col("gram").bitwiseAND(0xFFFFFFFF)
+    used = pair_counts.groupBy(before.alias("half")).agg(F.sum(discounted(F.col("n"))).alias("used"))
+    words = stored(counts.where("not is_pair").select("gram", "n", before.alias("half")).join(
+        used, "half").withColumn("left", F.greatest(1 - F.col("used") / F.col("n"), F.lit(1e-9))),
+        "word-counts").select("half", "gram", "n", "left")
+    floor = min_share * total
+    end = int(END.view(np.int64))
+    model = PairModel(words.where((F.col("n") >= floor) | (F.col("gram") == end)).toPandas(),
+                      pair_counts.where(F.col("n") >= floor).toPandas(), total, distinct)
+    halves = words.groupBy("half").agg(F.max(F.struct("n", "left")).alias("word"))
+    # What a pair adds to the score of its word after a history that was not seen before it.
+    gains = pair_counts.where(F.col("n") < floor).select(
+        "gram", before.alias("before"), after.alias("after"), discounted(F.col("n")).alias("n")).join(
+        halves.select(F.col("half").alias("before"), (F.col("word.n") * F.col("word.left"))
+                      .alias("spare")), "before").join(
+        halves.select(F.col("half").alias("after"), smoothed(F.col("word.n")).alias("plain")),
+        "after").select("gram", F.log10(1 + F.col("n") / (F.col("spare") * F.col("plain")))
+                        .alias("gain"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in slices(batch.column("text")):
                 sequence, n = tokens(part)
-                known, base, own = shared.value.score(sequence)
+                known, paired, base, own = shared.value.score(sequence)
                 first = np.cumsum(n) - n
-                rare = pa.ListArray.from_arrays(
-                    pa.array(np.r_[0, np.cumsum(np.add.reduceat(~known, first, dtype=np.int64))],
-                             pa.int32()), pa.array(sequence[~known].view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [*[batch.column(c).slice(start, len(part)) for c in ("doc_id", "held_out")],
                      pa.array(n), pa.array(np.add.reduceat(known, first, dtype=np.int64)),
                      pa.array(np.add.reduceat(base, first)), pa.array(np.add.reduceat(own, first)),
-                     rare], names)
+                     _lists(sequence, ~known, first),
+                     _lists(pairs(sequence), ~paired & (floor > 1), first)], names)
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "held_out", "n_tokens", "n_frequent", "base", "model", "rare"]
+    names = ["doc_id", "held_out", "n_tokens", "n_frequent", "base", "model", "rare", "rare_pairs"]
     parts = stored(texts.mapInArrow(run, f"doc_id {kind}, held_out boolean, {PARTS}").withColumn(
         "row", F.monotonically_increasing_id()), "partial-scores")
-    smoothed = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (total + 0.5 * (distinct + 1)))
     rare = parts.select("row", F.explode("rare").alias("gram")).join(words, "gram", "left").groupBy(
-        "row").agg(F.sum(smoothed).alias("rare_score"), F.count("n").alias("n_rare"))
-    extra = F.coalesce("rare_score", F.lit(0.0))
-    return parts.drop("rare").join(rare, "row", "left").select(
+        "row").agg(F.sum(F.log10(smoothed(F.col("n")))).alias("rare_base"),
+                   F.sum(F.log10(F.coalesce("left", F.lit(1.0)))).alias("rare_left"),
+                   F.count("n").alias("n_rare"))
+    paired = parts.select("row", F.explode("rare_pairs").alias("gram")).join(gains, "gram").groupBy(
+        "row").agg(F.sum("gain").alias("gain"))
+
+    def extra(column: str) -> Column:
+        return F.coalesce(column, F.lit(0.0))
+
+    return parts.drop("rare", "rare_pairs").join(rare, "row", "left").join(
+        paired, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("base") + extra).alias("base_score"), (F.col("model") + extra).alias("score"))
+        (F.col("base") + extra("rare_base")).alias("base_score"),
+        (F.col("model") + extra("rare_base") + extra("rare_left") + extra("gain")).alias("score"))

@@ -43,6 +43,36 @@ def test_counts_and_base_scores_match_brute_force(spark):
             r.base_score for r in got if r.held_out)
 
 
+def test_every_pair_counts_wherever_the_border_lies(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{min(rng.randrange(40), rng.randrange(40))}" for _ in range(30))
+             for _ in range(60)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    split = {i: [None, *t.split(), None] for i, t in enumerate(texts)}
+    train = [split[i] for i in split if i >= 10]
+    words = Counter(w for t in train for w in t[1:])
+    pairs = Counter(p for t in train for p in zip(t, t[1:]))
+    total = sum(words.values()) + 0.5 * (len(words) + 1)
+    # The least count on each level of the scale, less the discount.
+    own = {p: max(m for m in (1, 2, 3, 4, 6, 8, 12, 18, 26, 39, 58) if m <= n) - 0.75
+           for p, n in pairs.items()}
+    used = Counter()
+    for (before, _), n in own.items():
+        used[before] += n
+
+    def probability(before, word):
+        return own.get((before, word), 0) / words[before] + (
+            1 - used[before] / words[before]) * (words[word] + 0.5) / total
+
+    want = {i: sum(math.log10(probability(*p)) for p in zip(t, t[1:])) for i, t in split.items()}
+    for share in (1.0, 0.002, lm.MIN_SHARE):
+        got = {r.doc_id: r.score for r in lm.scored(df, F.col("doc_id") < 10, share).collect()}
+        # The filter takes a few unseen pairs for seen ones.
+        close = sum(got[i] == pytest.approx(want[i], abs=1e-6) for i in want)
+        assert close >= (60 if share == 1.0 else 40)
+        assert sum(got.values()) == pytest.approx(sum(want.values()), rel=0.02)
+
+
 def test_filter_never_understates_a_level():
     grams = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
     levels = np.arange(10_000) % 9 + 1
