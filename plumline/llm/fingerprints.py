@@ -1,9 +1,11 @@
 """Merkle fingerprints of documents over their passages and sections.
 
-A text is cut into passages after each line break and each full stop, and a
-passage is a leaf of the tree.  A section is a run of passages that ends where
-a passage's hash is a multiple of SECTION_LEAVES, so an edit moves no section
-borders but its own.  The root is a digest of the sections' hashes: equal roots
+A text is cut into passages after each line break and each full stop.  A passage
+is cut further where a hash rolling over its last two words is a multiple of
+LEAF_WORDS, and these parts are the leaves of the tree.  A section is a run of
+leaves that ends where a leaf's hash is a multiple of SECTION_LEAVES.  So an edit
+moves no borders but its own, and a long passage keeps the leaves that it leaves
+alone.  The root is a digest of the sections' hashes: equal roots
 mean equal texts, and unequal sections show where two texts differ.
 
 NULL has the fingerprint of empty text, which has one empty leaf.  Rows that
@@ -18,14 +20,26 @@ from pyspark.sql import functions as F
 
 from plumline.llm.common import document_key, let, stored, text_or_empty
 
-# Passages in a section on average.
+# Leaves in a section, and words in a leaf of a long passage, on average.
 SECTION_LEAVES = 8
+LEAF_WORDS = 8
 PASSAGE_END = r"(?<=\n|\. )"
+# Scripts without blanks have a word for each character, and punctuation splits unbroken text.
+WORD_END = (r"(?<=[\s\p{IsPunctuation}\p{IsIdeographic}\p{IsHiragana}\p{IsKatakana}\p{IsThai}])"
+            r"(?!\z)")
 
 
 def leaves(text: Column) -> Column:
-    """Hashes of the passages of a text, in order."""
-    return F.transform(F.split(text, PASSAGE_END), lambda x: F.xxhash64(x))
+    """Hashes of the leaves of a text, in order."""
+    def cut(words: Column) -> Column:
+        ends = F.filter(F.sequence(F.lit(1), F.size(words)), lambda i: (i == F.size(words)) | (
+            (i > 1) & (F.xxhash64(F.get(words, i - 2), F.get(words, i - 1)) % LEAF_WORDS == 0)))
+        return let(ends, lambda e: F.transform(e, lambda end, k: let(
+            F.when(k > 0, F.get(e, k - 1)).otherwise(0),
+            lambda start: F.xxhash64(F.slice(words, start + 1, end - start)))))
+
+    return F.flatten(F.transform(F.split(text, PASSAGE_END), lambda x: let(
+        F.split(x, WORD_END), cut)))
 
 
 def sections(tree: Column) -> Column:

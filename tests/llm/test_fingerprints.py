@@ -30,6 +30,15 @@ def test_edited_texts_match_brute_force(spark):
     assert len({r.fingerprint for r in got.values()}) == len({t or "" for t in texts})
 
 
+def test_a_long_passage_is_like_its_edited_version(spark):
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(1000)) for _ in range(8)]
+    texts += ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(1000)) for _ in range(2)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in fp.compared_with_edits(df).collect():
+        assert 0.25 < r.near_edited < 0.75 and r.near_next < 0.05
+
+
 def test_nulls_repeated_rows_and_empty_tables(spark):
     rows = [(1, "a. b"), (1, "a. b"), (1, "c"), (None, "d"), (None, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
