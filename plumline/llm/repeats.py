@@ -1,9 +1,12 @@
 """Remove passages that repeat anywhere in the corpus, keeping the first of each.
 
-A unit is a line of at least MIN_WORDS words.  Units are normalised (lower
-case, single blanks) and grouped by digest over the whole corpus.  Of each
-group the first occurrence by document id and place stays; all others are cut
-out, and their offsets in the original text are kept beside the result.
+A unit is a line of at least MIN_WORDS words, or the shortest run of neighbouring
+lines from or up to a shorter line that has as many.  Runs overlap, so together
+they cover a repeated passage of short lines from its first to its last.  Units
+are normalised (lower case, single blanks) and grouped by digest over the whole
+corpus.  Of each group the first occurrence by document id and place stays, and
+so does one that overlaps it; all others are cut out, and their offsets in the
+original text are kept beside the result.
 
 NULL counts as empty text, which has no units.  Rows that repeat a document
 exactly count as one document, and each gets the same result.  Documents
@@ -16,29 +19,47 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumline.llm.common import keyed, let, stored, text_or_empty
 
-# Shorter lines, such as headings and licence notes, repeat in clean texts too.
+# Shorter lines, such as headings and licence notes, repeat alone in clean texts too.
 MIN_WORDS = 20
 UNITS = "digest binary, id long, hash long, start long, stop long"
 
 
+def _runs(sizes: list[int], min_words: int) -> set[tuple[int, int]]:
+    """First and last line of the shortest runs of min_words words from and up to each line."""
+    runs, first, words = set(), 0, 0
+    for last, size in enumerate(sizes):
+        words += size
+        while words >= min_words:
+            runs.add((first, last))
+            words -= sizes[first]
+            first += 1
+        if first:
+            runs.add((first - 1, last))
+    return runs
+
+
 def _units(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for key, own, text in zip(*[c.to_pylist() for c in batch.columns]):
-                start = 0
+                start, lines = 0, []
                 for line in text.split("\n"):
                     stop = start + len(line) + 1
                     words = line.encode().lower().split()
-                    if len(words) >= min_words:
+                    if words:
                         digest = hashlib.blake2b(b" ".join(words), digest_size=16).digest()
-                        rows.append((digest, key, own, start, min(stop, len(text))))
+                        lines.append((digest, len(words), start, min(stop, len(text))))
                     start = stop
+                for first, last in _runs([n for _, n, _, _ in lines], min_words):
+                    digest = lines[first][0] if first == last else hashlib.blake2b(
+                        b"".join(x[0] for x in lines[first:last + 1]), digest_size=16).digest()
+                    rows.append((digest, key, own, lines[first][2], lines[last][3]))
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.binary()), *[pa.array(c, pa.int64()) for c in columns[1:]]],
@@ -68,9 +89,16 @@ def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     texts = keyed(documents.select("doc_id", text_or_empty().alias("text")))
     units = stored(texts.select("id", "hash", "doc.text").mapInArrow(_units(min_words), UNITS),
                    "text-units")
-    groups = units.groupBy("digest").agg(F.min(F.struct("id", "hash", "start")).alias("first"),
+    groups = units.groupBy("digest").agg(F.min(F.struct("id", "hash", "start", "stop")).alias("first"),
                                          F.count(F.lit(1)).alias("n")).where("n > 1")
-    cut = units.join(groups, "digest").where(F.struct("id", "hash", "start") != F.col("first"))
+    apart = (F.struct("id", "hash") != F.struct("first.id", "first.hash")) | (
+        F.col("start") >= F.col("first.stop"))
+    # Of units that overlap, each span holds what the ones before it leave.
+    before = Window.partitionBy("id", "hash").orderBy("start", F.desc("stop")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    cut = units.join(groups, "digest").where(apart).withColumn(
+        "done", F.coalesce(F.max("stop").over(before), F.lit(0))).where("stop > done").withColumn(
+        "start", F.greatest("start", "done"))
     spans = cut.groupBy("id", "hash").agg(F.sort_array(F.collect_set(F.struct(
         "start", "stop", F.nullif(F.col("first.id"), F.lit(-2**63)).alias("first_doc_id"))))
         .alias("removed"))

@@ -30,6 +30,21 @@ def test_repeated_passages_go_and_offsets_stay(spark):
     assert texts[2][span.start:span.stop] == shared.upper() + "\n" and span.first_doc_id == 1
 
 
+def test_repeated_passages_of_short_lines_go_whole(spark):
+    verses = [[line(RNG.randint(3, 9)) for _ in range(12)] for _ in range(8)]
+    verses.append([line(4), line(30), "", line(4), line(30), line(4)])
+    texts = {k: "\n".join([line(8), *v, line(8)]) for k, v in enumerate(verses)}
+    again = {100 + k: [line(8), *v, line(8)] for k, v in enumerate(verses)}
+    heading = f"{line(30)}\n{verses[0][0]}\n{line(30)}"
+    df = table(spark, [*texts.items(), *((k, "\n".join(x)) for k, x in again.items()), (200, heading)])
+    got = {r.doc_id: r for r in repeats.without_repeats(df).collect()}
+    assert {k: r.text for k, r in got.items()} == texts | {200: heading} | {
+        k: f"{x[0]}\n{x[-1]}" for k, x in again.items()}
+    spans = got[100].removed
+    assert {s.first_doc_id for s in spans} == {0} and len(spans) == got[100].n_removed
+    assert all(a.stop <= b.start for a, b in zip(spans, spans[1:]))
+
+
 def test_repeated_line_runs_go(spark):
     block = [line(6) for _ in range(40)]
     texts = {k: "\n".join([line(4) for _ in range(k)] + block + [line(3)]) for k in range(1, 6)}
