@@ -4,7 +4,8 @@ Each document's characters and words are counted by class.  The counts of all
 documents of a language, added up, are that language's reference.  A document
 is kept when it passes the base limits and its histograms lie within a
 Jensen-Shannon distance of the nearest reference.  Short documents have noisy
-histograms, so word shares are only judged from a minimum length on.
+histograms, so word shares are only judged from a minimum length on.  Texts in a
+language without a reference have other function words, so theirs are not judged.
 
 NULL and empty texts have no words and are not kept.  Documents of unknown
 language are compared with every reference like all others; where no document
@@ -147,8 +148,10 @@ def verdicts(counts: DataFrame, references: dict[str, dict[str, list[float]]],
     n = F.col("n_words")
     failed = (n < limits.min_words) | (100 * F.col("n_repeat_words")
                                        > limits.max_repeat_percent * n)
+    # Only a text of unknown language may be in any of those with a reference.
+    comparable = F.col("lang").isNull() | F.col("lang").isin(list(references))
     near = (F.coalesce(F.col("character_distance") <= limits.max_character_distance, F.lit(True))
-            & F.coalesce((n < limits.min_words_for_word_distance)
+            & F.coalesce(~comparable | (n < limits.min_words_for_word_distance)
                          | (F.col("word_distance") <= limits.max_word_distance), F.lit(True)))
     return counts.withColumns({
         "base_failed": failed, "character_distance": nearest("characters"),

@@ -52,6 +52,22 @@ def test_prose_stays_and_shouting_tables_go(spark):
     assert rules.judged(df.where("lang is null")).where("kept").count() == 1
 
 
+def test_languages_without_a_reference_are_not_judged_by_words(spark):
+    rng = random.Random(7)
+
+    def prose(small):
+        """Made-up prose: every other word is a function word."""
+        return " ".join(rng.choice(small) + " " + "".join(rng.choices("abcdefgh", k=6))
+                        for _ in range(150)) + "."
+
+    polish = ["nie", "jest", "na", "się", "jak", "czy", "przez", "dla", "ale", "tak"]
+    df = spark.createDataFrame(
+        [(i, prose(rules.COMMON_WORDS["en"]), "en", None) for i in range(20)]
+        + [(50, prose(polish), "pl", None), (51, prose(polish), "en", None)], SCHEMA)
+    kept = {r.doc_id: r.kept for r in rules.judged(df).collect()}
+    assert kept[50] and not kept[51]
+
+
 def distance(counts, reference):
     p = [n / sum(counts) for n in counts]
     m = [(a + b) / 2 for a, b in zip(p, reference)]
