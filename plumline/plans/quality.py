@@ -37,6 +37,16 @@ def _rules(table: str, key: tuple[str, ...], not_null=(), lengths=None, refs=Non
     return out
 
 
+def _weekly_board(table: str, refs: dict[str, str]) -> list[Rule]:
+    """Rules of a weekly board: ``refs`` maps the ranked columns to the tables that hold them."""
+    return _rules(table, ("week_start_date_id", *refs, "metric_name"),
+                  not_null=("week_start_date_id", *refs, "metric_name", "metric_value",
+                            "rank_desc", "rank_asc"),
+                  lengths={"metric_name": 50},
+                  refs={("week_start_date_id",): ("dim_date", ("date_id",)),
+                        **{(c,): (parent, (c,)) for c, parent in refs.items() if parent}})
+
+
 # Declared rules of the video, email, social and outreach warehouses (text lengths are varchar limits).
 WAREHOUSE_RULES: list[Rule] = [
     *_rules("dim_date", ("date_id",), not_null=("date",), unique=(("date",),),
@@ -116,6 +126,14 @@ WAREHOUSE_RULES: list[Rule] = [
             refs={("campaign_ext_id",): ("outreach_campaign_dim", ("campaign_ext_id",)),
                   ("account_ext_id",): ("outreach_account_dim", ("account_ext_id",)),
                   ("date_id",): ("dim_date", ("date_id",))}),
+    *_weekly_board("video_rank_weekly", {"channel_id": "dim_channel", "video_id": "dim_video"}),
+    *_weekly_board("linkedin_post_rank_weekly", {"account_ext_id": "linkedin_account_dim",
+                                                 "post_ext_id": "linkedin_content_dim"}),
+    # Posts of this network have no dimension.
+    *_weekly_board("facebook_post_rank_weekly", {"page_ext_id": "facebook_page_daily",
+                                                 "post_ext_id": ""}),
+    *_weekly_board("outreach_campaign_rank_weekly", {"account_ext_id": "outreach_account_dim",
+                                                     "campaign_ext_id": "outreach_campaign_dim"}),
 ]
 
 

@@ -578,7 +578,16 @@ def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, run_dir(spark, "constraint-check"))
     for name, df in tables.items():
         wh.write(name, df)
-    return qa.constraint_violations({name: wh.read(name) for name in tables})
+    boards = {
+        "video_rank_weekly": vi.video_rank_weekly(wh.read("fact_youtube_video_daily")),
+        "linkedin_post_rank_weekly": so.linkedin_post_rank_weekly(wh.read("linkedin_post_daily")),
+        "facebook_post_rank_weekly": so.facebook_post_rank_weekly(wh.read("facebook_post_daily")),
+        "outreach_campaign_rank_weekly": so.outreach_campaign_rank_weekly(
+            wh.read("outreach_campaign_daily")),
+    }
+    for name, df in boards.items():
+        wh.write(name, df)
+    return qa.constraint_violations({name: wh.read(name) for name in [*tables, *boards]})
 
 
 def public_snapshot(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,20 @@ def test_each_kind_of_violation_is_found_once(spark):
         ("outreach_campaign_dim", "unique", "campaign_ext_id", '{"campaign_ext_id":"p"}')]
 
 
+def test_weekly_boards_are_checked(spark):
+    dates = spark.createDataFrame([(20250106, dt.date(2025, 1, 6))], "date_id int, date date").selectExpr(
+        "*", "'' month_name", "'' day_name", "'' holiday_name")
+    board = spark.createDataFrame(
+        [(20250106, "p", "x", "reach", 1.0, 1, 1), (20250106, "p", "x", "reach", 2.0, 2, 2),
+         (20250113, "p", "y", "reach", None, 1, 1)],
+        "week_start_date_id int, page_ext_id string, post_ext_id string, metric_name string, "
+        "metric_value double, rank_desc int, rank_asc int")
+    found = rows(qa.constraint_violations({"dim_date": dates, "facebook_post_rank_weekly": board}))
+    assert sorted((r["rule"], r["columns"]) for r in found) == [
+        ("foreign_key", "week_start_date_id"), ("not_null", "metric_value"),
+        ("primary_key", "week_start_date_id,page_ext_id,post_ext_id,metric_name")]
+
+
 def test_accounts_take_the_name_of_their_newest_landing(spark):
     at = dt.datetime(2025, 1, 1)
     social = spark.createDataFrame(
