@@ -14,7 +14,8 @@ def components(edges: DataFrame) -> DataFrame:
     Rounds of large-star and small-star linking: neighbours move to the
     smallest node that their common neighbour knows, until every component is
     a star.  The number of rounds grows with the logarithm of the longest path.
-    Each round's edges are written to the shared folder.
+    Each round's edges are written to the shared folder.  So are the smallest
+    neighbours, as a join of two plain tables can split a node of very many edges.
     """
     edges = stored(edges.where("a != b").select(
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
@@ -27,10 +28,10 @@ def components(edges: DataFrame) -> DataFrame:
                 edges.select("b", "b").distinct())
         before = state
         both = edges.union(edges.select("b", "a"))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"),
-                                                            F.col("m").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        least = stored(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "least")
+        large = stored(both.join(least, "a").where("b > a").select(
+            F.col("b").alias("a"), F.col("m").alias("b")).distinct(), "large-stars")
+        least = stored(large.groupBy("a").agg(F.min("b").alias("m")), "least")
         small = large.join(least, "a").select(F.inline(F.array(
             F.struct(F.col("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"),
                                                                   F.col("m").alias("b")))))
