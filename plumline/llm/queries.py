@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumline.llm import (fingerprints, language_model, line_chunks, main_text, mixing, near_copies,
-                          pieces, quality_model, repeats, rules)
+from plumline.llm import (alignment, fingerprints, language_model, line_chunks, main_text, mixing,
+                          near_copies, pieces, quality_model, repeats, rules, simhash, whitening)
 from plumline.llm.common import read_table
 
 TOKENIZER = "piece_bpe_32k.model"
+BYTE_LEVEL = "byte_bpe_50k.json"
 
 
 def piece_model() -> pieces.PieceModel:
@@ -19,6 +20,12 @@ def piece_model() -> pieces.PieceModel:
     return pieces.PieceModel.load(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
+def byte_level_vocabulary() -> str:
+    """Content of the byte-level tokenizer file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_LEVEL), encoding="utf-8") as file:
+        return file.read()
+
+
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as digests."""
     return pieces.token_digests(read_table(spark, root, "documents"), piece_model())
@@ -74,3 +81,19 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every text; a fifth of the ids is held out of the counts."""
     return language_model.scored(read_table(spark, root, "documents"), in_fold(5, 1))
+
+
+def token_alignment(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's tokens in two vocabularies, aligned, and how typical the matches are."""
+    return alignment.agreement(read_table(spark, root, "documents"), byte_level_vocabulary(),
+                               piece_model())
+
+
+def fingerprint_components(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's SimHash fingerprint and its component of near duplicates."""
+    return simhash.near_components(read_table(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding in whitened coordinates, one row per component."""
+    return whitening.component_rows(read_table(spark, root, "embeddings"))
