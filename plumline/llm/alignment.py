@@ -22,7 +22,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain, islice
+from itertools import batched, chain, islice
 
 import numpy as np
 import pandas as pd
@@ -35,7 +35,7 @@ from plumline.llm.common import stored
 from plumline.llm.pieces import MEMO_SEGMENTS, PieceModel, TextEncoder, _Numbers
 from plumline.llm.words import slices
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
 BEFORE_WORD = re.compile(r" (?=\S)")
 COUNTS = "doc_id long, n_a long, n_b long, n_groups long, n_links long"
 
@@ -92,8 +92,10 @@ class ByteLevelEncoder:
                 numbers += map(self.known.__getitem__, words)
             stops.append(len(numbers))
         if len(self.known) > before:
-            new = [e.ids for e in self.tokenizer.encode_batch_fast(
-                [" " + w for w in islice(self.known, before, None)], add_special_tokens=False)]
+            # The library's encodings take far more memory than their ids.
+            new = [e.ids for words in batched(islice(self.known, before, None), 1000)
+                   for e in self.tokenizer.encode_batch_fast([" " + w for w in words],
+                                                             add_special_tokens=False)]
             self.flat = np.r_[self.flat, np.fromiter(chain.from_iterable(new), np.int32)]
             self.count = np.r_[self.count, np.fromiter(map(len, new), np.int64, len(new))]
         word = np.array(numbers, np.int64)
