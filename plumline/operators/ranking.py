@@ -18,9 +18,9 @@ large share of all rows:
    into the rank from the other end;
 4. rows are joined back to their value's ranks on (board, value).
 
-Steps 1 and 4 both read the board input, so it is written once, as Parquet
-in a fresh folder of the cluster's shared folder, and read back: the rollup
-behind a board is computed once, and the lineage is cut there.
+Steps 1 and 4 both read the board input.  It is dealt out once by entity, after
+the rollup behind it, and both steps use that one shuffle, so the rollup is
+computed once and nothing is written.
 """
 
 from __future__ import annotations
@@ -30,8 +30,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plumline.session import run_dir
-
 TIE_PLACES = 10
 VALUE_BUCKETS = 64
 
@@ -44,13 +42,6 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return lhs.join(rhs, cond).select("_l.*", *[F.col(f"_r.{c}") for c in carried])
 
 
-def _stored(df: DataFrame) -> DataFrame:
-    """``df`` written to a fresh folder in the shared folder and read back."""
-    path = run_dir(df.sparkSession, "board-input")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def two_sided_ranks(df: DataFrame, group_cols: Sequence[str], entity_cols: Sequence[str],
                     metrics: Sequence[str], keep: int = 10,
                     metric_names: dict[str, str] | None = None,
@@ -65,8 +56,8 @@ def two_sided_ranks(df: DataFrame, group_cols: Sequence[str], entity_cols: Seque
     """
     names = metric_names or {}
     ids = [*group_cols, *entity_cols]
-    wide = _stored(df.select(*ids, *[F.col(m).cast("double").alias(names.get(m, m))
-                                     for m in metrics]))
+    wide = df.select(*ids, *[F.col(m).cast("double").alias(names.get(m, m))
+                             for m in metrics]).repartition(*ids)
     long = wide.unpivot(ids, [names.get(m, m) for m in metrics], "metric_name", "metric_value")
     long = (long.where(F.col("metric_value").isNotNull() & ~F.isnan("metric_value"))
             .withColumn("_tie", F.round(F.col("metric_value"), TIE_PLACES)))

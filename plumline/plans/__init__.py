@@ -8,5 +8,5 @@ def sql_statements() -> dict[str, str]:
     Used by the tests to check the Spark plans against an independent
     formulation; keyed by query name.
     """
-    from plumline.plans import social
-    return dict(social.STATED_SQL)
+    from plumline.plans import refetch, social
+    return {**social.STATED_SQL, "report_refetch_list": refetch.REPORT_REFETCH_LIST_SQL}

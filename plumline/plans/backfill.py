@@ -3,11 +3,11 @@
 The backfill upserts the four dimensions (channel, video, calendar, content
 length), then the daily video and channel facts of every month chunk not yet
 merged.  The facts of all pending months are computed in one plan per table and
-stored by month; each month is then merged and recorded in turn.  Progress is
-a ledger table of (channel_id, chunk_key, video_id, state) rows: ``done`` per
+stored by month; a few months at a time are then merged and recorded, as many as
+``BATCH_ROWS`` fact rows allow.  Progress is a ledger table of (channel_id, chunk_key, video_id, state) rows: ``done`` per
 finished video of a chunk and ``merged`` (with NULL ``video_id``) per stored
 chunk.
-The ledger is append-only: each merged month adds the rows of its work.
+The ledger is append-only: each merged batch adds the rows of its work.
 Ledger rows are written only after the facts they describe are stored, so a
 run that stops at any point is resumed by running it again: finished chunks
 are skipped, and anything not recorded is recomputed and upserted again,
@@ -32,6 +32,9 @@ from plumline.sources.warehouse import MONTH, Warehouse
 LEDGER = "backfill_ledger"
 LEDGER_SCHEMA = "channel_id STRING, chunk_key STRING, video_id STRING, state STRING"
 
+# Fact rows merged by one write; a single month may hold more.
+BATCH_ROWS = 50_000_000
+
 VIDEO_FACTS = "fact_youtube_video_daily"
 CHANNEL_FACTS = "fact_youtube_channel_daily"
 VIDEO_FACT_SCHEMA = (
@@ -232,13 +235,8 @@ class VideoBackfill:
                         .distinct().collect())
         if months:
             fresh = self._stage_months(dims["dim_video"], todo_chunks, todo_videos, months)
-            busy = fresh.month_versions(VIDEO_FACTS) | fresh.month_versions(CHANNEL_FACTS)
-            idle = [m for m in months if m not in busy]
-            if idle:
-                # Months without reports have nothing to merge, and are recorded together.
-                self.wh.append(LEDGER, fresh.read_months(LEDGER, LEDGER_SCHEMA, idle))
-            for month in sorted(busy):
-                self.merge_month(fresh, month)
+            for batch in self.batches(fresh, months):
+                self.merge_months(fresh, batch)
         todo_chunks.unpersist()
         return self.wh.read(VIDEO_FACTS, VIDEO_FACT_SCHEMA)
 
@@ -246,12 +244,13 @@ class VideoBackfill:
                       months: list[int]) -> Warehouse:
         """Compute the facts and ledger rows of pending chunks once, stored by month.
 
-        The month filters stand on grouping keys, so reports of other months
-        are dropped before they are stitched.
+        The date filters stand on grouping keys, so reports outside the range
+        of the pending months are dropped before they are stitched.
         """
         fresh = Warehouse(self.spark, run_dir(self.spark, "backfill-months"))
         pages = self.land.report_pages
-        pending = date_month_id("date").isin(months)
+        first, last = (F.to_date(F.lit(str(m)), "yyyyMM") for m in (months[0], months[-1]))
+        pending = F.col("date").between(first, F.last_day(last))
         facts = {
             VIDEO_FACTS: chunk_video_facts(vi.video_daily_rows(pages).where(pending), video_dim,
                                            chunks, videos),
@@ -262,19 +261,33 @@ class VideoBackfill:
             fresh.write_months(name, rows.withColumn(MONTH, month_id()))
         # A chunk's key starts with its first day.
         first_day = F.to_date(F.substring("chunk_key", 1, 10))
-        fresh.write_months(LEDGER, progress_rows(videos, chunks).withColumn("_day", first_day)
-                           .withColumn(MONTH, date_month_id("_day")).drop("_day"))
+        fresh.write(LEDGER, progress_rows(videos, chunks).withColumn("_day", first_day)
+                    .withColumn(MONTH, date_month_id("_day")).drop("_day"))
         return fresh
 
-    def merge_month(self, fresh: Warehouse, month: int) -> None:
-        """Upsert one month's facts from ``fresh``, then record its work as finished.
+    def batches(self, fresh: Warehouse, months: list[int]) -> list[list[int]]:
+        """Split months, oldest first, into runs of at most ``BATCH_ROWS`` staged fact rows."""
+        stored = fresh.read(VIDEO_FACTS, f"{VIDEO_FACT_SCHEMA}, {MONTH} INT")
+        rows = {r[0]: r[1] for r in stored.groupBy(month_id()).count().collect()}
+        out, total = [[]], 0
+        for month in months:
+            total += rows.get(month, 0)
+            if out[-1] and total > BATCH_ROWS:
+                out.append([])
+                total = rows.get(month, 0)
+            out[-1].append(month)
+        return out
+
+    def merge_months(self, fresh: Warehouse, months: list[int]) -> None:
+        """Upsert the facts of some months from ``fresh``, then record their work as finished.
 
-        A run that stops between months keeps all months merged so far.
+        A run that stops between batches keeps all batches merged so far.
         """
         for name, schema, merge in ((VIDEO_FACTS, VIDEO_FACT_SCHEMA, upsert_video_daily),
                                     (CHANNEL_FACTS, CHANNEL_FACT_SCHEMA, upsert_channel_daily)):
-            if month in fresh.month_versions(name):
-                self._merge_months(name, schema, fresh.read_months(name, schema, [month]), merge,
-                                   [month])
+            busy = sorted(set(months) & set(fresh.month_versions(name)))
+            if busy:
+                self._merge_months(name, schema, fresh.read_months(name, schema, busy), merge, busy)
         # Pending work excludes recorded work, so these rows are all new.
-        self.wh.append(LEDGER, fresh.read_months(LEDGER, LEDGER_SCHEMA, [month]))
+        work = fresh.read(LEDGER).where(F.col(MONTH).isin(months)).drop(MONTH)
+        self.wh.append(LEDGER, work)

@@ -8,8 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumline.functions.columns import (MEDIUM_MAX_SECONDS, SHORT_MAX_SECONDS, date_key,
-                                        week_start)
+from plumline.functions.columns import date_key, week_start
 
 # Fixed-date holidays (month, day, name), never shifted to a weekday.
 US_FIXED_HOLIDAYS = [
@@ -78,11 +77,7 @@ def email_date_dim(spark: SparkSession, start: dt.date, end: dt.date) -> DataFra
 
 def content_length_dim(spark: SparkSession) -> DataFrame:
     """The three video length buckets and their definitions."""
-    rows = [
-        ("short", f"<= {SHORT_MAX_SECONDS} seconds"),
-        ("medium", f"{SHORT_MAX_SECONDS + 1}–{MEDIUM_MAX_SECONDS} seconds"),
-        ("long", f"> {MEDIUM_MAX_SECONDS} seconds"),
-    ]
+    rows = [("short", "<= 59 seconds"), ("medium", "60–600 seconds"), ("long", "> 600 seconds")]
     return spark.createDataFrame(rows, "content_length_category string, definition string")
 
 

@@ -300,7 +300,8 @@ def campaign_list_health(growth: DataFrame, monthly: DataFrame,
     keys = ["user_id", "audience_id", "month_start_date"]
     g = earliest_by(growth, keys, order=["audience_monthly_id"],
                     columns=["subscribers_total", "unsubscribes", "cleaned"])
-    lists = audiences.select("user_id", "audience_id", "list_id")
+    # A list that repeats in the landings has one key, but a row for each time.
+    lists = audience_keys(audiences)
     return g.join(lists, keys[:2], "left").join(
         monthly.select(*keys, "emails_sent"), keys, "left").select(
         *keys, "list_id", "subscribers_total", "unsubscribes", "cleaned",

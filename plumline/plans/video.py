@@ -10,6 +10,7 @@ between responses.  Values are therefore looked up by header name
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from plumline.functions.columns import (clip_title, count_hours, count_or_zero,
                                         strict_date, week_start_key, whole_number)
 from plumline.operators.aggregates import weighted_mean
 from plumline.operators.latest import latest_by
+from plumline.operators.quantiles import exact_median
 from plumline.operators.ranking import two_sided_ranks
 from plumline.operators.sequence import number_within_pages
 from plumline.sources.landed import distinct_landings
@@ -361,37 +363,59 @@ def clean_report_pages(report_pages: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- dimensions
 
-def video_items(video_pages: DataFrame) -> DataFrame:
-    """Each video's newest landed description (``item``), with the response's channel."""
+# Where the fields of a landed video description lie inside it.
+VIDEO_FIELDS = {
+    "title": "snippet.title", "description": "snippet.description",
+    "published": "snippet.publishedAt", "tags": "snippet.tags",
+    "thumbnail": "snippet.thumbnails.high.url", "language": "snippet.defaultLanguage",
+    "audio_language": "snippet.defaultAudioLanguage", "category": "snippet.categoryId",
+    "broadcast": "snippet.liveBroadcastContent", "duration": "contentDetails.duration",
+    "privacy": "status.privacyStatus", "views": "statistics.viewCount",
+    "likes": "statistics.likeCount", "comments": "statistics.commentCount",
+    "started": "liveStreamingDetails.actualStartTime", "ended": "liveStreamingDetails.actualEndTime",
+    "scheduled": "liveStreamingDetails.scheduledStartTime",
+    "viewers": "liveStreamingDetails.concurrentViewers",
+}
+
+
+def video_items(video_pages: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """Each video's newest landed description: its channel and the named ``VIDEO_FIELDS``.
+
+    Only these fields are read from the responses and shuffled.
+    """
+    fields = list(dict.fromkeys(fields))
+    lists = [F.col(f"body.items.{path}") for path in ["id", *[VIDEO_FIELDS[f] for f in fields]]]
     items = video_pages.select("channel_id", "landed_at", "landing_id",
-                               F.explode("body.items").alias("item"))
-    items = items.where(F.col("item.id").isNotNull()).withColumn("video_id", F.col("item.id"))
-    return latest_by(items, ["video_id"], columns=["channel_id", "item"])
+                               F.inline(F.arrays_zip(*lists)).alias("video_id", *fields))
+    return latest_by(items.where(F.col("video_id").isNotNull()), ["video_id"],
+                     columns=["channel_id", *fields])
 
 
-def video_dim(video_pages: DataFrame) -> DataFrame:
-    """Video dimension from each video's newest description."""
-    i = "item"
-    lsd = F.col(f"{i}.liveStreamingDetails")
-    detail = (lsd.actualStartTime.isNotNull() | lsd.actualEndTime.isNotNull()
-              | lsd.scheduledStartTime.isNotNull() | lsd.concurrentViewers.isNotNull())
-    live = (F.coalesce(detail, F.lit(False))
-            | F.coalesce(F.col(f"{i}.snippet.liveBroadcastContent").isin("live", "upcoming"),
-                         F.lit(False)))
-    return video_items(video_pages).select(
-        "video_id", "channel_id",
-        clip_title(f"{i}.snippet.title").alias("title"),
-        F.col(f"{i}.snippet.description").alias("description"),
-        date_prefix(f"{i}.snippet.publishedAt").alias("publish_date"),
-        duration_seconds(f"{i}.contentDetails.duration").alias("duration_seconds"),
-        join_tags(f"{i}.snippet.tags").alias("tags"),
-        F.col(f"{i}.snippet.thumbnails.high.url").alias("thumbnail_url"),
-        first_non_empty(f"{i}.snippet.defaultLanguage", f"{i}.snippet.defaultAudioLanguage")
-        .alias("language"),
-        F.lit(None).cast("boolean").alias("is_monetized"),
-        F.col(f"{i}.snippet.categoryId").alias("category_id"),
-        F.col(f"{i}.status.privacyStatus").alias("privacy_status"),
-        live.alias("is_live"))
+def video_dim(video_pages: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Video dimension from each video's newest description.
+
+    ``columns`` limits the columns beside ``video_id`` and ``channel_id``, and
+    with them what is read: a caller that asks for dates reads no descriptions.
+    """
+    live = ["started", "ended", "scheduled", "viewers", "broadcast"]
+    detail = F.coalesce(*live[:4]).isNotNull()
+    made = {
+        "title": (["title"], clip_title("title")),
+        "description": (["description"], F.col("description")),
+        "publish_date": (["published"], date_prefix("published")),
+        "duration_seconds": (["duration"], duration_seconds("duration")),
+        "tags": (["tags"], join_tags("tags")),
+        "thumbnail_url": (["thumbnail"], F.col("thumbnail")),
+        "language": (["language", "audio_language"], first_non_empty("language", "audio_language")),
+        "is_monetized": ([], F.lit(None).cast("boolean")),
+        "category_id": (["category"], F.col("category")),
+        "privacy_status": (["privacy"], F.col("privacy")),
+        "is_live": (live, detail | F.coalesce(F.col("broadcast").isin("live", "upcoming"),
+                                              F.lit(False))),
+    }
+    wanted = list(made if columns is None else columns)
+    return video_items(video_pages, [f for c in wanted for f in made[c][0]]).select(
+        "video_id", "channel_id", *[made[c][1].alias(c) for c in wanted])
 
 
 def channel_items(channel_responses: DataFrame) -> DataFrame:
@@ -516,8 +540,8 @@ def recent_uploads(playlist_pages: DataFrame, n: int = 25) -> DataFrame:
 
 def newest_videos(video_pages: DataFrame, n: int = 5) -> DataFrame:
     """Each channel's ``n`` newest videos, newest first (undated last, ties by id)."""
-    latest = video_items(video_pages).select(
-        "channel_id", "video_id", parse_instant("item.snippet.publishedAt").alias("published_at"))
+    latest = video_items(video_pages, ["published"]).select(
+        "channel_id", "video_id", parse_instant("published").alias("published_at"))
     w = Window.partitionBy("channel_id").orderBy(F.desc_nulls_last("published_at"),
                                                  F.asc("video_id"))
     return (latest.withColumn("position", F.row_number().over(w))
@@ -534,14 +558,12 @@ def video_snapshot(uploads: DataFrame, video_pages: DataFrame) -> DataFrame:
     ISO text.
     """
     zero = F.lit(0).cast("bigint")
-    described = video_items(video_pages).select(
-        "video_id",
-        F.col("item.snippet.title").alias("title"),
-        parse_instant("item.snippet.publishedAt").alias("published_at"),
-        F.coalesce(whole_number("item.statistics.viewCount"), zero).alias("view_count"),
-        F.coalesce(whole_number("item.statistics.likeCount"), zero).alias("like_count"),
-        F.coalesce(whole_number("item.statistics.commentCount"), zero).alias("comment_count"),
-        F.col("item.contentDetails.duration").alias("duration"))
+    described = video_items(
+        video_pages, ["title", "published", "views", "likes", "comments", "duration"]).select(
+        "video_id", "title", parse_instant("published").alias("published_at"),
+        F.coalesce(whole_number("views"), zero).alias("view_count"),
+        F.coalesce(whole_number("likes"), zero).alias("like_count"),
+        F.coalesce(whole_number("comments"), zero).alias("comment_count"), "duration")
     return uploads.join(described, "video_id").select(
         "channel_id", "video_id", "title", "published_at", "view_count", "like_count",
         "comment_count", "duration")
@@ -569,6 +591,31 @@ def video_lifetime_totals(daily: DataFrame, video_dim: DataFrame) -> DataFrame:
         *sums, nonzero_ratio("engagements_total", "views").alias("engagement_rate"))
 
 
+def video_launch_performance(daily: DataFrame, video_dim: DataFrame) -> DataFrame:
+    """Views of each video's first 7 and 28 days, beside its channel's median launch.
+
+    A video counts once its first 28 days lie within the days that any video
+    has reports for.  Days without a report add nothing.
+    """
+    bounds = daily.agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    launched = video_dim.select("video_id", "channel_id", "publish_date").join(
+        F.broadcast(bounds), (F.col("publish_date") >= F.col("first"))
+        & (F.date_add("publish_date", 27) <= F.col("last"))).drop("first", "last")
+    age = F.date_diff("date", "publish_date")
+    early = daily.select("video_id", "date", "views").join(
+        launched.select("video_id", "publish_date"), "video_id").where(age.between(0, 27)).groupBy(
+        "video_id").agg(F.sum(F.when(age < 7, F.col("views"))).alias("views_7_days"),
+                        F.sum("views").alias("views_28_days"))
+    zero = F.lit(0).cast("bigint")
+    videos = launched.join(early, "video_id", "left").select(
+        "video_id", "channel_id", "publish_date",
+        *[F.coalesce(c, zero).alias(c) for c in ("views_7_days", "views_28_days")])
+    usual = exact_median(videos, ["channel_id"], "views_28_days", "channel_median_28_days")
+    return videos.join(usual.withColumnRenamed("channel_id", "of"),
+                       F.col("channel_id").eqNullSafe(F.col("of"))).drop("of").withColumn(
+        "launch_ratio", nonzero_ratio("views_28_days", "channel_median_28_days"))
+
+
 def channel_video_reconciliation(channel_daily: DataFrame, daily: DataFrame) -> DataFrame:
     """A channel's own daily views beside the sum of its videos' views that day."""
     videos = daily.groupBy("channel_id", "date").agg(F.sum("views").alias("_sum"))
@@ -656,8 +703,8 @@ def tag_performance(daily: DataFrame, video_pages: DataFrame) -> DataFrame:
     once, under each of its tags.
     """
     tag = F.lower(F.regexp_replace("tag", r"(?U)^\s+|\s+$", ""))
-    tags = video_items(video_pages).select(
-        "channel_id", "video_id", F.explode("item.snippet.tags").alias("tag")).select(
+    tags = video_items(video_pages, ["tags"]).select(
+        "channel_id", "video_id", F.explode("tags").alias("tag")).select(
         "channel_id", "video_id", tag.alias("tag")).where("tag != ''").distinct()
     sums = ["views", "watch_time_hours", "engagements_total"]
     totals = daily.groupBy("video_id").agg(*[F.sum(c).alias(c) for c in sums])

@@ -18,6 +18,7 @@ only, and readers take all versions together.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MONTH = "month_id"
@@ -139,6 +140,8 @@ class Warehouse:
         """Write ``df``, which carries ``month_id``, as the next version laid out by month.
 
         ``df`` must hold the complete new content of every month it holds;
-        months it does not hold keep their earlier versions.
+        months it does not hold keep their earlier versions.  Rows are first
+        gathered by month, so that a month has few files; a large month is
+        still spread over several tasks.
         """
-        return self.write(name, df, partition_by=[MONTH])
+        return self.write(name, df.hint("rebalance", F.col(MONTH)), partition_by=[MONTH])

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumline.plans import calendar as cal
 from plumline.plans import email as em
+from plumline.plans import refetch, scorecard
 from plumline.plans import social as so
 from plumline.plans import video as vi
 from plumline.sources.landed import Landing
@@ -150,11 +151,21 @@ def campaign_list_health(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- video
 
+def _published(land: Landing) -> DataFrame:
+    """Each video's channel and publish date."""
+    return vi.video_dim(land.video_pages, ["publish_date"])
+
+
 def report_rows(spark: SparkSession, root: str) -> DataFrame:
     """Landed analytics reports, one row per report row and metric."""
     return vi.report_rows(Landing(spark, root).report_pages)
 
 
+def report_refetch_list(spark: SparkSession, root: str) -> DataFrame:
+    """Report pages that a backfill still has to fetch."""
+    return refetch.report_refetch_list(Landing(spark, root).report_pages)
+
+
 def slice_report(spark: SparkSession, root: str) -> DataFrame:
     """Core report rows of the busiest channel for spring 2025."""
     pages = Landing(spark, root).report_pages
@@ -186,7 +197,7 @@ def enrich_video_facts(spark: SparkSession, root: str) -> DataFrame:
     """Daily video fact rows with date key, length bucket and live flag."""
     land = Landing(spark, root)
     return vi.enrich_video_facts(vi.video_daily_metrics(land.report_pages),
-                                 vi.video_dim(land.video_pages))
+                                 vi.video_dim(land.video_pages, ["duration_seconds", "is_live"]))
 
 
 def report_restatements(spark: SparkSession, root: str) -> DataFrame:
@@ -257,7 +268,13 @@ def public_snapshot_videos(spark: SparkSession, root: str) -> DataFrame:
 
 def videos_published_daily(spark: SparkSession, root: str) -> DataFrame:
     """Videos published per channel and day."""
-    return vi.videos_published_daily(vi.video_dim(Landing(spark, root).video_pages))
+    return vi.videos_published_daily(_published(Landing(spark, root)))
+
+
+def video_launch_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Views of each video's first 7 and 28 days, beside its channel's median launch."""
+    land = Landing(spark, root)
+    return vi.video_launch_performance(vi.video_daily_metrics(land.report_pages), _published(land))
 
 
 def tag_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -270,7 +287,7 @@ def video_lifetime_totals(spark: SparkSession, root: str) -> DataFrame:
     """Lifetime totals per video."""
     land = Landing(spark, root)
     return vi.video_lifetime_totals(vi.video_daily_metrics(land.report_pages),
-                                    vi.video_dim(land.video_pages))
+                                    vi.video_dim(land.video_pages, ["title", "publish_date"]))
 
 
 def channel_video_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -285,7 +302,7 @@ def channel_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     land = Landing(spark, root)
     pages = land.report_pages
     return vi.channel_monthly_summary(vi.channel_daily_metrics(pages),
-                                      vi.video_daily_metrics(pages), vi.video_dim(land.video_pages))
+                                      vi.video_daily_metrics(pages), _published(land))
 
 
 def video_rank_weekly(spark: SparkSession, root: str) -> DataFrame:
@@ -307,14 +324,13 @@ def approx_active_videos(spark: SparkSession, root: str) -> DataFrame:
 
 def date_dim(spark: SparkSession, root: str) -> DataFrame:
     """Calendar over the video backfill range."""
-    return cal.date_dim(vi.video_dim(Landing(spark, root).video_pages), AS_OF)
+    return cal.date_dim(_published(Landing(spark, root)), AS_OF)
 
 
 def backfill_window(spark: SparkSession, root: str) -> DataFrame:
     """Each channel's backfill range."""
     land = Landing(spark, root)
-    return cal.backfill_window(vi.channel_dim(land.channel_responses),
-                               vi.video_dim(land.video_pages), AS_OF)
+    return cal.backfill_window(vi.channel_dim(land.channel_responses), _published(land), AS_OF)
 
 
 def month_chunks(spark: SparkSession, root: str) -> DataFrame:
@@ -325,7 +341,7 @@ def month_chunks(spark: SparkSession, root: str) -> DataFrame:
 def eligible_videos(spark: SparkSession, root: str) -> DataFrame:
     """Chunks paired with the videos already published by their last day."""
     land = Landing(spark, root)
-    videos = vi.video_dim(land.video_pages)
+    videos = _published(land)
     chunks = cal.month_chunks(cal.backfill_window(vi.channel_dim(land.channel_responses),
                                                   videos, AS_OF))
     return cal.eligible_videos(chunks, videos, AS_OF)
@@ -405,6 +421,17 @@ def cross_platform_daily(spark: SparkSession, root: str) -> DataFrame:
         so.outreach_campaign_daily(land.outreach_activity))
 
 
+def platform_kpi_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly key figures of every account on every platform, beside the month before."""
+    land = Landing(spark, root)
+    social = land.social_metrics
+    return scorecard.platform_kpi_monthly(
+        vi.channel_daily_metrics(land.report_pages), EmailMart(spark, root).campaign_report_metrics(),
+        so.linkedin_post_daily(social), so.linkedin_account_daily(social),
+        so.facebook_post_daily(social), so.facebook_page_daily(social),
+        so.outreach_campaign_daily(land.outreach_activity))
+
+
 # ---------------------------------------------------------------- jobs that write tables
 #
 # These run a job into a fresh folder inside the cluster's shared folder
@@ -509,6 +536,13 @@ def social_daily_stream(spark: SparkSession, root: str) -> DataFrame:
     return run(spark, root, f"{base}/warehouse", f"{base}/checkpoint")
 
 
+def social_warehouse_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load all social and outreach tables; returns their row counts per account."""
+    from plumline.plans.social_load import SocialLoad
+    from plumline.session import run_dir
+    return SocialLoad(spark, root, run_dir(spark, "social-warehouse")).run()
+
+
 def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Restartable incremental refresh of the daily facts; returns the video fact table."""
     from plumline.session import run_dir

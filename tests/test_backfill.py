@@ -35,11 +35,11 @@ def test_resumed_backfill_equals_an_uninterrupted_one(spark, root, one_shot, scr
     assert first_months and max(first_months) < 202501
     again = rows(resumed.run(), FACT_KEY)
     assert again == facts
-    # The resumed run wrote only the months of its own chunks, one version each.
+    # The resumed run wrote only the months of its own chunks, all in one version.
     newest = resumed.wh.month_versions(bf.VIDEO_FACTS)
     rewritten = {m: v for m, v in newest.items() if v not in partial_versions}
     assert rewritten and min(rewritten) >= 202501
-    assert len(resumed.wh.versions(bf.VIDEO_FACTS)) == len(partial_versions) + len(rewritten)
+    assert len(resumed.wh.versions(bf.VIDEO_FACTS)) == len(partial_versions) + 1
     assert {m: v for m, v in newest.items() if m < 202501} == first_months
     merged = resumed.wh.read_appended(bf.LEDGER, bf.LEDGER_SCHEMA).where("state = 'merged'")
     assert merged.count() == merged.select("channel_id", "chunk_key").distinct().count()
@@ -54,30 +54,32 @@ class Stopped(Exception):
     pass
 
 
-def test_a_run_stopped_between_months_keeps_the_merged_ones(spark, root, one_shot, scratch,
-                                                            monkeypatch):
+def test_a_run_stopped_between_batches_keeps_the_merged_ones(spark, root, one_shot, scratch,
+                                                             monkeypatch):
     _, facts = one_shot
+    monkeypatch.setattr(bf, "BATCH_ROWS", len(facts) // 6)
     job = bf.VideoBackfill(spark, root, scratch, T.AS_OF)
-    merge_month, merged = job.merge_month, []
+    merge_months, merged = job.merge_months, []
 
-    def stop_after_three(fresh, month):
+    def stop_after_three(fresh, months):
         if len(merged) == 3:
             raise Stopped
-        merge_month(fresh, month)
-        merged.append(month)
+        merge_months(fresh, months)
+        merged.append(months)
 
-    monkeypatch.setattr(job, "merge_month", stop_after_three)
+    monkeypatch.setattr(job, "merge_months", stop_after_three)
     with pytest.raises(Stopped):
         job.run()
+    assert max(map(len, merged)) > 1
     before = job.wh.month_versions(bf.VIDEO_FACTS)
-    assert set(before) <= set(merged)
+    assert before and set(before) <= {m for months in merged for m in months}
     resumed = bf.VideoBackfill(spark, root, scratch, T.AS_OF)
     staged = []
     stage = resumed._stage_months
     monkeypatch.setattr(resumed, "_stage_months",
                         lambda *args: staged.extend(args[-1]) or stage(*args))
     assert rows(resumed.run(), FACT_KEY) == facts
-    assert staged and min(staged) > max(merged)
+    assert staged and min(staged) > merged[-1][-1]
     after = resumed.wh.month_versions(bf.VIDEO_FACTS)
     assert {m: after[m] for m in before} == before
 
