@@ -36,12 +36,13 @@ def slices(column: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.
         start = stop
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in lower case (A to Z only), and the number of words of each text."""
+def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of the texts, each text's first byte, and the first byte and end of each word."""
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:][:len(texts) + 1]
     if offsets[0] == offsets[-1]:
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+        none = np.zeros(0, np.int64)
+        return np.zeros(0, np.uint8), offsets - offsets[0], none, none
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
     ink = ~BLANK[data]
@@ -50,13 +51,24 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts[borders] = ink[borders]
     ends = ink & np.r_[~ink[1:], True]
     ends[borders - 1] = ink[borders - 1]
-    start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return data, offsets, np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of all words in lower case (A to Z only)."""
     with np.errstate(over="ignore"):
         powers = np.cumprod(np.full(len(data), BASE, np.uint64))
         sums = np.r_[np.uint64(0), np.cumsum(LOWER[data] * powers)]
         back = np.cumprod(np.full(len(data), INVERSE, np.uint64))
-        hashes = mix((sums[end] - sums[start]) * back[start])
-    return hashes, np.diff(np.searchsorted(start, offsets))
+        return mix((sums[end] - sums[start]) * back[start])
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in lower case (A to Z only), and the number of words of each text."""
+    data, offsets, start, end = word_spans(texts)
+    if not len(start):
+        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
+    return span_hashes(data, start, end), np.diff(np.searchsorted(start, offsets))
 
 
 def shingle_hashes(words: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -45,6 +45,30 @@ def test_repeated_passages_of_short_lines_go_whole(spark):
     assert all(a.stop <= b.start for a, b in zip(spans, spans[1:]))
 
 
+def test_passages_inside_long_lines_go_and_match_brute_force(spark):
+    passages = [line(60).split() for _ in range(40)]
+    texts = {k: f"{line(90)} {' '.join(p)} {line(70)}" for k, p in enumerate(passages)}
+    texts |= {50 + k: f"é {line(80 + k)} {'  '.join(p).upper()} {line(50)}"
+              for k, p in enumerate(passages)}
+    got = {r.doc_id: r for r in repeats.without_repeats(table(spark, texts.items())).collect()}
+    seen: set[tuple] = set()
+    cut = whole = 0
+    for k, text in texts.items():
+        words = text.lower().split()
+        fives = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+        repeated = {w for five in fives if five in seen for w in five}
+        seen.update(fives)
+        left = got[k].text.lower().split()
+        # Only words of passages that stand earlier may go.
+        assert set(words) - set(left) <= repeated
+        assert (left == words) == (not got[k].removed)
+        cut += len(words) - len(left)
+        whole += len(repeated)
+    # A passage loses the parts of its first and last pieces, and a few have too few pieces.
+    assert 40 * 60 <= whole < 41 * 60
+    assert sum(bool(r.removed) for r in got.values()) >= 34 and cut > 0.6 * whole
+
+
 def test_repeated_line_runs_go(spark):
     block = [line(6) for _ in range(40)]
     texts = {k: "\n".join([line(4) for _ in range(k)] + block + [line(3)]) for k in range(1, 6)}
