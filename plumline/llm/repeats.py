@@ -118,13 +118,14 @@ def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
     """
     texts = keyed(documents.select("doc_id", text_or_empty().alias("text")))
     units = stored(texts.select("id", "hash", "doc.text").mapInArrow(_units, UNITS), "text-units")
-    place = F.struct("id", "hash", "piece")
-    groups = stored(units.groupBy("digest", "check").agg(
-        F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").drop("last"),
-        "repeated-units")
+    # Most units occur once, and only their digests are shuffled.
+    often = stored(units.groupBy("digest").count().where("count > 1").select("digest"), "repeated-digests")
+    common = stored(units.join(often, "digest"), "repeated-units")
+    groups = stored(common.groupBy("digest", "check").agg(
+        F.min(F.struct("id", "hash", "piece")).alias("first")), "first-units")
     apart = (F.struct("id", "hash") != F.struct("first.id", "first.hash")) | (
         F.col("piece") >= F.col("first.piece") + UNIT_PIECES)
-    again = units.join(groups, ["digest", "check"]).where(apart).groupBy("id", "hash", "piece").agg(
+    again = common.join(groups, ["digest", "check"]).where(apart).groupBy("id", "hash", "piece").agg(
         *[F.first(c).alias(c) for c in (*COLUMNS[1:], "first")])
     # A run goes on as long as no piece is left out between two units.
     order = Window.partitionBy("id", "hash").orderBy("piece")
@@ -134,8 +135,10 @@ def without_repeats(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFra
         (F.max("to_word") - F.min("from_word")).alias("words"), F.min("start").alias("start"),
         F.max("stop").alias("stop"), F.min_by("first.id", "piece").alias("first_id")
     ).where(F.col("words") >= min_words)
-    spans = runs.groupBy("id", "hash").agg(F.sort_array(F.collect_list(F.struct(
-        "start", "stop", F.nullif("first_id", F.lit(-2**63)).alias("first_doc_id")))).alias("removed"))
+    # Stored, so that Spark knows its size and shuffles the texts only if it is large.
+    spans = stored(runs.groupBy("id", "hash").agg(F.sort_array(F.collect_list(F.struct(
+        "start", "stop", F.nullif("first_id", F.lit(-2**63)).alias("first_doc_id")))).alias("removed")),
+        "repeated-spans")
     none = F.array().cast(spans.schema["removed"].dataType)
     return texts.join(spans, ["id", "hash"], "left").select(
         "doc.doc_id", "doc.text", F.coalesce("removed", none).alias("removed")).select(

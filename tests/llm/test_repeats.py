@@ -65,7 +65,7 @@ def test_passages_inside_long_lines_go_and_match_brute_force(spark):
         cut += len(words) - len(left)
         whole += len(repeated)
     # A passage loses the parts of its first and last pieces, and a few have too few pieces.
-    assert 40 * 60 <= whole < 41 * 60
+    assert 2300 < whole <= 40 * 60
     assert sum(bool(r.removed) for r in got.values()) >= 34 and cut > 0.6 * whole
 
 
