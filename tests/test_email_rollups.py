@@ -5,6 +5,7 @@ import re
 import pandas as pd
 
 from plumline import tables as T
+from plumline.plans import email as em
 
 from collected import rows
 from test_email import _records, _sequence_positions
@@ -99,3 +100,18 @@ def test_monthly_rollup_matches_a_brute_force(spark, data_root):
         ordered = sorted(rs, key=lambda r: (r["month_start_date"], r["audience_id"] is None,
                                             r["audience_id"] or 0))
         assert [r["campaign_monthly_id"] for r in ordered] == list(range(1, len(rs) + 1))
+
+
+def test_list_health_has_one_row_for_a_list_that_repeats(spark):
+    month = dt.date(2025, 3, 1)
+    growth = spark.createDataFrame([(1, 9, 2, month, 50, 5, 1), (2, 9, 2, month, 50, 6, 1)],
+                                   "audience_monthly_id long, user_id long, audience_id long, "
+                                   "month_start_date date, subscribers_total long, unsubscribes long, "
+                                   "cleaned long")
+    monthly = spark.createDataFrame([(9, 2, month, 100)], "user_id long, audience_id long, "
+                                    "month_start_date date, emails_sent long")
+    lists = spark.createDataFrame([(9, 2, "l"), (9, 2, "l")],
+                                  "user_id long, audience_id long, list_id string")
+    got = em.campaign_list_health(growth, monthly, lists).collect()
+    assert [(r.list_id, r.unsubscribe_rate, r.cleaned_rate, r.sends_per_subscriber) for r in got] == \
+        [("l", 0.1, 0.02, 2.0)]
