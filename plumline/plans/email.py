@@ -328,3 +328,34 @@ def audience_campaign_monthly(growth: DataFrame, monthly: DataFrame) -> DataFram
         *keys, "subscribers_total", "subscribers_netchange", "new_subscribers", "unsubscribes",
         "emails_sent", "open_rate", "click_rate",
         nonzero_ratio("emails_sent", "subscribers_total").alias("sends_per_subscriber"))
+
+
+def subject_word_performance(passed: DataFrame, campaign_reports: DataFrame) -> DataFrame:
+    """Open and click rates of campaigns by the words of their subject lines, per account.
+
+    A word counts once per campaign.  Rates are weighted by emails sent;
+    ``other_open_rate`` is that of the account's campaigns without the word,
+    which is the account's total less the word's share.
+    """
+    subjects = passed.where(_valid_id("c.id")).groupBy("user_id", F.col("c.id").alias("source_campaign_id")).agg(
+        F.max_by("c.settings.subject_line", "passed_position").alias("subject_line"))
+    campaigns = subjects.join(first_reports(campaign_reports), ["user_id", "source_campaign_id"]).select(
+        "user_id", "subject_line", count_or_zero("body.emails_sent").alias("emails_sent"),
+        number_or_null("body.opens.open_rate").alias("open_rate"),
+        number_or_null("body.clicks.click_rate").alias("click_rate"))
+    rated = (F.col("emails_sent") > 0) & F.col("open_rate").isNotNull()
+    opens = {"opened": F.coalesce(F.sum(F.when(rated, F.col("open_rate") * F.col("emails_sent"))), F.lit(0.0)),
+             "rated": F.coalesce(F.sum(F.when(rated, F.col("emails_sent"))), F.lit(0))}
+    totals = campaigns.groupBy("user_id").agg(*[v.alias(f"all_{k}") for k, v in opens.items()])
+    found = F.regexp_extract_all("subject_line", F.lit(r"[\p{L}\p{Nd}][\p{L}\p{M}\p{Nd}]*"), F.lit(0))
+    words = campaigns.withColumn("word", F.explode(F.array_distinct(F.transform(found, F.lower))))
+    by_word = words.groupBy("user_id", "word").agg(
+        F.count(F.lit(1)).alias("campaigns"), F.sum("emails_sent").alias("emails_sent"),
+        weighted_mean("open_rate", "emails_sent").alias("open_rate"),
+        weighted_mean("click_rate", "emails_sent").alias("click_rate"),
+        *[v.alias(k) for k, v in opens.items()])
+    others = F.when(F.col("all_rated") > F.col("rated"), F.greatest(
+        F.col("all_opened") - F.col("opened"), F.lit(0.0)) / (F.col("all_rated") - F.col("rated")))
+    return by_word.join(totals, "user_id").select(
+        "user_id", "word", "campaigns", "emails_sent", "open_rate", "click_rate",
+        others.alias("other_open_rate"))

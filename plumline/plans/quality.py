@@ -4,8 +4,9 @@ length and foreign-key rules.
 The rules are the ones the warehouse schema declares; a relational database
 would refuse such rows, and Parquet tables do not, so this report finds
 them.  The rules that a row can break on its own are tested in one pass over
-its table; each key is one aggregation and each reference one anti join.  The
-report is their union, one row per violating row (or per repeated key).
+its table.  Each key is one aggregation, and so are all references to a table
+together.  The report is their union: one row per violating row, repeated key or
+missing reference.
 """
 
 from __future__ import annotations
@@ -176,14 +177,32 @@ def repeated_keys(df: DataFrame, rule: Rule) -> DataFrame:
         F.format_string("%d rows share the key", "_n").alias("detail"))
 
 
-def orphans(df: DataFrame, rule: Rule, parent: DataFrame) -> DataFrame:
-    """Rows whose reference (without a NULL) names no row of ``parent``."""
-    cols = list(rule.columns)
-    parent_name, parent_cols = rule.arg
-    keys = parent.select(*[F.col(p).alias(c) for p, c in zip(parent_cols, cols)]).distinct()
-    return df.where(~_any_null(cols)).join(keys, cols, "left_anti").select(
-        F.lit(rule.kind).alias("rule"), F.lit(",".join(cols)).alias("columns"),
-        _key_text(cols).alias("row_key"), F.lit(f"no matching {parent_name} row").alias("detail"))
+def orphans(parent: DataFrame, rules: list[tuple[Rule, DataFrame]]) -> DataFrame:
+    """References (without a NULL) that name no row of ``parent``, with the number of rows holding them.
+
+    ``rules`` pairs each rule with its table; all of them reference the same
+    columns.  The keys of the parent and of all its references are grouped
+    together, so a reference that most rows share is counted before the shuffle.
+    """
+    parent_name, parent_cols = rules[0][0].arg
+    keys = [f"key_{i}" for i in range(len(parent_cols))]
+
+    def keyed(df: DataFrame, cols, source: int) -> DataFrame:
+        return df.where(~_any_null(cols)).select(
+            *[F.col(c).alias(k) for c, k in zip(cols, keys)], F.lit(source).alias("source"))
+
+    found = reduce(DataFrame.unionByName, [keyed(parent, parent_cols, -1), *[
+        keyed(df, rule.columns, i) for i, (rule, df) in enumerate(rules)]])
+    counted = found.groupBy(*keys).agg(
+        F.count_if(F.col("source") == -1).alias("held"),
+        *[F.count_if(F.col("source") == i).alias(f"rows_{i}") for i in range(len(rules))]).where("held = 0")
+    missing = [F.when(F.col(f"rows_{i}") > 0, F.struct(
+        F.lit(rule.table).alias("table_name"), F.lit(rule.kind).alias("rule"),
+        F.lit(",".join(rule.columns)).alias("columns"),
+        F.to_json(F.struct(*[F.col(k).alias(c) for k, c in zip(keys, rule.columns)])).alias("row_key"),
+        F.format_string(f"%d rows, no matching {parent_name} row", f"rows_{i}").alias("detail")))
+        for i, (rule, _) in enumerate(rules)]
+    return counted.select(F.explode(F.array_compact(F.array(*missing))).alias("v")).select("v.*")
 
 
 def constraint_violations(tables: dict[str, DataFrame],
@@ -200,7 +219,10 @@ def constraint_violations(tables: dict[str, DataFrame],
         key = next(r.columns for r in own if r.kind == "primary_key")
         found = [row_violations(df, [r for r in own if r.kind not in ("unique", "foreign_key")], key)]
         found += [repeated_keys(df, r) for r in own if r.kind in ("primary_key", "unique")]
-        found += [orphans(df, r, tables[r.arg[0]]) for r in own
-                  if r.kind == "foreign_key" and r.arg[0] in tables]
         parts += [f.select(F.lit(name).alias("table_name"), "*") for f in found]
+    references: dict[tuple, list[tuple[Rule, DataFrame]]] = {}
+    for rule in rules:
+        if rule.kind == "foreign_key" and rule.table in tables and rule.arg[0] in tables:
+            references.setdefault(rule.arg, []).append((rule, tables[rule.table]))
+    parts += [orphans(tables[parent], held) for (parent, _), held in references.items()]
     return reduce(DataFrame.unionByName, parts)

@@ -653,25 +653,24 @@ def channel_monthly_summary(channel_daily: DataFrame, daily: DataFrame,
                     F.coalesce("active_videos", zero).alias("active_videos")))
 
 
-def video_rank_weekly(facts: DataFrame, keep: int = 10) -> DataFrame:
+def video_rank_weekly(facts: DataFrame, keep: int = 10, within: Iterable[str] = ()) -> DataFrame:
     """Weekly top and bottom ``keep`` videos per channel on seven metrics.
 
-    Weeks start Monday.  Click rate is weighted by impressions over days with
+    ``within`` names attributes of a video, such as its length bucket, that
+    split each channel's board.  Weeks start Monday.  Click rate is weighted by impressions over days with
     impressions; retention by views over days with views and a known rate.
     """
     weekly = facts.withColumn("week_start_date_id", week_start_key("date_id"))
-    keys = ["channel_id", "week_start_date_id", "video_id"]
-    rolled = weekly.groupBy(*keys).agg(
+    board = ["channel_id", "week_start_date_id", *within]
+    rolled = weekly.groupBy(*board, "video_id").agg(
         F.sum("views").alias("views"), F.sum("watch_time_hours").alias("watch_time_hours"),
         F.sum("engagements_total").alias("engagements_total"),
         F.sum("subscribers_gained").alias("subscribers_gained"),
         weighted_mean("impression_ctr", "impressions").alias("impression_ctr"),
         weighted_mean("retention_rate", "views").alias("retention_rate"))
     rolled = rolled.withColumn("engagement_rate", nonzero_ratio("engagements_total", "views"))
-    ranked = two_sided_ranks(rolled, ["channel_id", "week_start_date_id"], ["video_id"],
-                             VIDEO_RANK_METRICS, keep)
-    return ranked.select("channel_id", "week_start_date_id", "video_id", "metric_name",
-                         "metric_value", "rank_desc", "rank_asc")
+    ranked = two_sided_ranks(rolled, board, ["video_id"], VIDEO_RANK_METRICS, keep)
+    return ranked.select(*board, "video_id", "metric_name", "metric_value", "rank_desc", "rank_asc")
 
 
 def approx_view_quantiles(daily: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumline.plans import calendar as cal
 from plumline.plans import email as em
-from plumline.plans import refetch, scorecard
+from plumline.plans import audience, load_audit, refetch, scorecard
 from plumline.plans import social as so
 from plumline.plans import video as vi
 from plumline.sources.landed import Landing
@@ -149,6 +149,12 @@ def campaign_list_health(spark: SparkSession, root: str) -> DataFrame:
                                    mart.audience_dim())
 
 
+def subject_word_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Open and click rates by the words of subject lines, per account."""
+    mart = EmailMart(spark, root)
+    return em.subject_word_performance(mart.passed(), mart.land.campaign_reports)
+
+
 # ---------------------------------------------------------------- video
 
 def _published(land: Landing) -> DataFrame:
@@ -310,6 +316,16 @@ def video_rank_weekly(spark: SparkSession, root: str) -> DataFrame:
     return vi.video_rank_weekly(enrich_video_facts(spark, root))
 
 
+def video_rank_weekly_by_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly top/bottom-ten videos per channel among videos of like length."""
+    return vi.video_rank_weekly(enrich_video_facts(spark, root), within=["content_length_category"])
+
+
+def report_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Landed report rows by what became of them: loaded, superseded, or dropped and why."""
+    return load_audit.report_load_audit(Landing(spark, root).report_pages)
+
+
 def approx_view_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate daily-views median and 90th percentile per channel."""
     return vi.approx_view_quantiles(video_daily_metrics(spark, root))
@@ -432,6 +448,14 @@ def platform_kpi_monthly(spark: SparkSession, root: str) -> DataFrame:
         so.outreach_campaign_daily(land.outreach_activity))
 
 
+def total_audience_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Audience of each platform month by month, with every account's last known size."""
+    land = Landing(spark, root)
+    return audience.total_audience_monthly(
+        land.channel_responses, EmailMart(spark, root).audience_growth_monthly(),
+        so.linkedin_account_daily(land.social_metrics), so.facebook_page_daily(land.social_metrics), AS_OF)
+
+
 # ---------------------------------------------------------------- jobs that write tables
 #
 # These run a job into a fresh folder inside the cluster's shared folder

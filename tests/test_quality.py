@@ -29,6 +29,17 @@ def test_each_kind_of_violation_is_found_once(spark):
         ("outreach_campaign_dim", "unique", "campaign_ext_id", '{"campaign_ext_id":"p"}')]
 
 
+def test_missing_references_are_reported_once_with_their_rows(spark):
+    pages = spark.createDataFrame([("p", 1)], "page_ext_id string, date_id int")
+    posts = spark.createDataFrame([(str(i), 1, page) for i, page in enumerate(["p", "q", "q", None, "r"])],
+                                  "post_ext_id string, date_id int, page_ext_id string")
+    found = rows(qa.constraint_violations({"facebook_page_daily": pages, "facebook_post_daily": posts})
+                 .where("rule = 'foreign_key'"), ["row_key"])
+    assert [(r["row_key"], r["detail"]) for r in found] == [
+        ('{"page_ext_id":"q"}', "2 rows, no matching facebook_page_daily row"),
+        ('{"page_ext_id":"r"}', "1 rows, no matching facebook_page_daily row")]
+
+
 def test_weekly_boards_are_checked(spark):
     dates = spark.createDataFrame([(20250106, dt.date(2025, 1, 6))], "date_id int, date date").selectExpr(
         "*", "'' month_name", "'' day_name", "'' holiday_name")
