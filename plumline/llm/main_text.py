@@ -39,19 +39,20 @@ FURNITURE = re.compile(
     r"disqus|footer|login|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promos?|"
     r"promotion|related|repl(?:y|ies)|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|"
     r"toolbar|widget)(?:$|[\s_-])", re.I)
-# Weights of the block classifier (positive: content) and of the smoothness edges.
-BIAS, IN_MAIN, IN_FURNITURE, PER_WORD, LINKED, SENTENCE = -1.0, 6.0, -14.0, 0.1, -5.0, 1.0
+# Weights of the block classifier (positive: content) and of the smoothness edges.  Only
+# page furniture outweighs the four edges of a block: neighbours decide on short lines.
+BIAS, IN_MAIN, IN_FURNITURE, PER_WORD, LINKED, SENTENCE = -1.5, 2.5, -10.0, 0.1, -3.0, 0.5
 MOST_WORDS = 40
-NEXT, SIBLING = 0.5, 1.0
+NEXT, SIBLING = 0.3, 1.5
 
 
 class _Element:
     """An open element with what its text inherits from the elements around it."""
 
-    __slots__ = ("tag", "hidden", "furniture", "main", "linked")
+    __slots__ = ("tag", "number", "hidden", "furniture", "main", "linked")
 
-    def __init__(self, tag: str, attrs: dict[str, str | None], parent: _Element | None):
-        self.tag = tag
+    def __init__(self, tag: str, number: int, attrs: dict[str, str | None], parent: _Element | None):
+        self.tag, self.number = tag, number
         up = parent or self
         self.main = tag in MAIN or (parent is not None and up.main)
         self.linked = tag == "a" or (parent is not None and up.linked)
@@ -71,6 +72,7 @@ class PageBlocks(HTMLParser):
         self.blocks: list[tuple[str, float, _Element | None, int]] = []
         self.parts: list[str] = []
         self.linked = 0
+        self.elements = 0
 
     def end_block(self) -> None:
         if self.parts:
@@ -78,8 +80,8 @@ class PageBlocks(HTMLParser):
             if text:
                 around = [e for e in self.open if e.tag not in INLINE]
                 self.blocks.append((text, min(1.0, self.linked / len(text)),
-                                    around[-1] if around else None, id(around[-2])
-                                    if len(around) > 1 else 0))
+                                    around[-1] if around else None,
+                                    around[-2].number if len(around) > 1 else 0))
             self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -96,7 +98,8 @@ class PageBlocks(HTMLParser):
                 if self.open[k].tag not in INLINE:
                     break
         if tag not in VOID:
-            self.open.append(_Element(tag, dict(attrs), self.open[-1] if self.open else None))
+            self.elements += 1
+            self.open.append(_Element(tag, self.elements, dict(attrs), self.open[-1] if self.open else None))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)

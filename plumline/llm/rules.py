@@ -37,12 +37,15 @@ CHARACTER_CLASSES = {"upper": r"\p{Lu}", "digit": r"\p{Nd}",
 
 @dataclass(frozen=True)
 class Limits:
-    """Limits of the quality rules."""
+    """Limits of the quality rules.
+
+    Each distance limit is the one that 99.9% of documents labelled good keep.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.2
-    max_word_distance: float = 0.27
+    max_character_distance: float = 0.21
+    max_word_distance: float = 0.22
     min_words_for_word_distance: int = 100
 
 
