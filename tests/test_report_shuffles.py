@@ -2,6 +2,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from plumline.plans import video as vi
 from plumline.sources.landed import schema_of
@@ -56,3 +57,17 @@ def test_restatements_shuffle_no_unpacked_values(spark, pages):
     found = vi.report_restatements(vi.report_days(pages).selectExpr("*", "inline(metrics)"))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert shuffles(found) == 1 and plan.index("inline(metrics") < plan.index("Exchange hashpartitioning")
+
+
+def test_partitions_grow_with_the_rows_to_unpack(spark, pages, monkeypatch):
+    assert vi.reports_by(pages, "video_id").rdd.getNumPartitions() == 4
+    monkeypatch.setattr(vi, "ROWS_PER_PARTITION", 1)
+    assert vi.reports_by(pages, "video_id").rdd.getNumPartitions() == 6
+
+
+def test_rows_of_other_days_are_not_shuffled(spark, pages):
+    day = dt.date(2025, 1, 2)
+    moved = vi.reports_by(pages, "video_id", days=(day, day))
+    assert [r["_rows"] for r in moved.collect()] == [[["2025-01-02", None]]]
+    want = vi.video_daily_rows(pages).where(F.col("date") == day)
+    assert rows(vi.video_daily_rows(pages, (day, day))) == rows(want) != []
