@@ -4,6 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from plumline.plans import load_audit
 from plumline.plans import video as vi
 from plumline.sources.landed import schema_of
 from plumline.streaming import landed as st
@@ -71,3 +72,10 @@ def test_rows_of_other_days_are_not_shuffled(spark, pages):
     assert [r["_rows"] for r in moved.collect()] == [[["2025-01-02", None]]]
     want = vi.video_daily_rows(pages).where(F.col("date") == day)
     assert rows(vi.video_daily_rows(pages, (day, day))) == rows(want) != []
+
+
+def test_load_audit_shuffles_no_whole_responses(spark, pages):
+    once, twice = (load_audit.report_load_audit(p) for p in (pages, pages.union(pages)))
+    assert shuffles(once) == 2
+    key = ["channel_id", "family", "start_date", "fate"]
+    assert rows(twice, key) == rows(once, key) != []
