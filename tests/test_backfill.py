@@ -128,3 +128,17 @@ def test_pending_work_skips_merged_chunks_and_done_videos(spark):
                                .where("chunk_key = 'k2'"))
     order = ["chunk_key", "video_id", "state"]
     assert rows(twice, order) == rows(recorded, order)
+
+
+def test_months_stored_for_the_first_time_are_not_gathered_again(spark, root, scratch, monkeypatch):
+    job = bf.VideoBackfill(spark, root, scratch, T.AS_OF)
+    facts = spark.createDataFrame([("c", 20250131, 5), ("c", 20250201, 6)],
+                                  "channel_id string, date_id int, channel_views bigint")
+    monkeypatch.setattr(job.wh, "write_months", None)
+    job._merge_months(bf.CHANNEL_FACTS, bf.CHANNEL_FACT_SCHEMA, facts, bf.upsert_channel_daily, [202501, 202502])
+    assert set(job.wh.month_versions(bf.CHANNEL_FACTS)) == {202501, 202502}
+    assert rows(job.wh.read(bf.CHANNEL_FACTS).select(*facts.columns), ["date_id"]) == rows(facts, ["date_id"])
+
+
+def test_pending_days_span_whole_months():
+    assert bf.month_days(202312, 202402) == (dt.date(2023, 12, 1), dt.date(2024, 2, 29))
