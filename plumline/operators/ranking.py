@@ -5,8 +5,10 @@ values are dropped, and each board (group, metric) is ranked both ways.
 Values that agree after rounding to 10 decimal places tie, so summation
 order cannot split a tie.
 
-No board is ever sorted whole in one task, because one account may own a
-large share of all rows:
+A board of up to ``WHOLE_BOARD`` entities is gathered into one row: its wide
+rows move once, and its ranks are looked up in the ends of the sorted distinct
+values.  No larger board is ever sorted whole in one task, because one account
+may own a large share of all rows:
 
 1. rows are reduced to the board's distinct values (aggregated on the map
    side, so a value shared by many rows crosses the shuffle once per task);
@@ -18,34 +20,36 @@ large share of all rows:
    into the rank from the other end;
 4. rows are joined back to their value's ranks on (board, value).
 
-Steps 1 and 4 both read the board input.  It is dealt out once by entity, after
-the rollup behind it, and both steps use that one shuffle, so the rollup is
-computed once and nothing is written.
+The board input is dealt out once by entity, after the rollup behind it.  Every
+step reads that one shuffle, so the rollup is computed once and nothing is
+written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TIE_PLACES = 10
 VALUE_BUCKETS = 64
+# Entities of a board that are gathered into one row; a task may hold many such rows at a time.
+WHOLE_BOARD = 10_000
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                    carried: Sequence[str]) -> DataFrame:
-    """Inner join on ``keys`` where NULL matches NULL; adds ``carried`` from ``right``."""
+                    carried: Sequence[str] = (), how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL; adds ``carried`` from ``right``."""
     lhs, rhs = left.alias("_l"), right.alias("_r")
     cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
-    return lhs.join(rhs, cond).select("_l.*", *[F.col(f"_r.{c}") for c in carried])
+    return lhs.join(rhs, cond, how).select("_l.*", *[F.col(f"_r.{c}") for c in carried])
 
 
 def two_sided_ranks(df: DataFrame, group_cols: Sequence[str], entity_cols: Sequence[str],
                     metrics: Sequence[str], keep: int = 10,
                     metric_names: dict[str, str] | None = None,
-                    buckets: int = VALUE_BUCKETS) -> DataFrame:
+                    buckets: int = VALUE_BUCKETS, whole_board: int = WHOLE_BOARD) -> DataFrame:
     """Rank entities within each group on every metric, both ways.
 
     Returns ``group_cols + entity_cols + metric_name, metric_value (double),
@@ -56,9 +60,54 @@ def two_sided_ranks(df: DataFrame, group_cols: Sequence[str], entity_cols: Seque
     """
     names = metric_names or {}
     ids = [*group_cols, *entity_cols]
-    wide = df.select(*ids, *[F.col(m).cast("double").alias(names.get(m, m))
-                             for m in metrics]).repartition(*ids)
-    long = wide.unpivot(ids, [names.get(m, m) for m in metrics], "metric_name", "metric_value")
+    shown = [names.get(m, m) for m in metrics]
+    wide = df.select(*ids, *[F.col(m).cast("double").alias(n)
+                             for m, n in zip(metrics, shown)]).repartition(*ids)
+    # Counting entities with a value reads every column, so that this reads the same shuffle too.
+    large = F.broadcast(wide.groupBy(*group_cols).agg(F.count(F.coalesce(*shown)).alias("_entities"))
+                        .where(F.col("_entities") > whole_board))
+    small = _null_safe_join(wide, large, group_cols, how="left_anti")
+    rest = _null_safe_join(wide, large, group_cols, how="left_semi")
+    return _rank_whole_boards(small, group_cols, entity_cols, shown, keep).unionByName(
+        _rank_large_boards(rest, group_cols, entity_cols, shown, keep, buckets))
+
+
+def _tie(value: Column) -> Column:
+    """What a value is ranked by; NULL if it is not ranked."""
+    return F.when(~F.isnan(value), F.round(value, TIE_PLACES))
+
+
+def _rank_whole_boards(wide: DataFrame, group_cols: Sequence[str], entity_cols: Sequence[str],
+                       metrics: Sequence[str], keep: int) -> DataFrame:
+    """Ranks of boards that fit a task: one row per board, holding its entities."""
+    boards = wide.groupBy(*group_cols).agg(
+        F.collect_list(F.when(F.coalesce(*metrics).isNotNull(), F.struct(*entity_cols, *metrics)))
+        .alias("_entities"))
+    places = range(len(metrics))
+    values = boards.select(*group_cols, "_entities", *[
+        F.sort_array(F.array_distinct(F.array_compact(F.transform(f"_entities.{m}", _tie)))).alias(f"_values_{i}")
+        for i, m in enumerate(metrics)])
+    ends = values.select(*group_cols, "_entities", *[F.struct(
+        F.size(f"_values_{i}").alias("n"), F.slice(f"_values_{i}", 1, keep).alias("low"),
+        F.slice(F.reverse(f"_values_{i}"), 1, keep).alias("high")).alias(f"_ends_{i}") for i in places])
+    entities = ends.select(*group_cols, *[f"_ends_{i}" for i in places], F.explode("_entities").alias("_e"))
+    ranked = entities.select(*group_cols, *[F.col(f"_e.{c}").alias(c) for c in entity_cols], F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric_name"), F.col(f"_e.{m}").alias("metric_value"),
+                 F.array_position(F.col(f"_ends_{i}.low"), _tie(F.col(f"_e.{m}"))).alias("_up"),
+                 F.array_position(F.col(f"_ends_{i}.high"), _tie(F.col(f"_e.{m}"))).alias("_down"),
+                 F.col(f"_ends_{i}.n").alias("_n")) for i, m in enumerate(metrics)])))
+    up, down, n = F.col("_up"), F.col("_down"), F.col("_n")
+    return ranked.where((up > 0) | (down > 0)).select(
+        *group_cols, *entity_cols, "metric_name", "metric_value",
+        F.when(up > 0, up).otherwise(n - down + 1).cast("int").alias("rank_asc"),
+        F.when(down > 0, down).otherwise(n - up + 1).cast("int").alias("rank_desc"))
+
+
+def _rank_large_boards(wide: DataFrame, group_cols: Sequence[str], entity_cols: Sequence[str],
+                       metrics: Sequence[str], keep: int, buckets: int) -> DataFrame:
+    """Ranks of boards of any size, found by hash buckets of the values."""
+    ids = [*group_cols, *entity_cols]
+    long = wide.unpivot(ids, list(metrics), "metric_name", "metric_value")
     long = (long.where(F.col("metric_value").isNotNull() & ~F.isnan("metric_value"))
             .withColumn("_tie", F.round(F.col("metric_value"), TIE_PLACES)))
     board = [*group_cols, "metric_name"]

@@ -99,6 +99,29 @@ def test_two_sided_ranks_match_a_brute_force_on_a_hot_board(spark):
         assert have == _brute_force_ranks(data, 10)
 
 
+def test_boards_of_any_size_are_ranked_alike(spark):
+    rng = random.Random(5)
+    data = [(g, f"e{i}", rng.choice([float(rng.randint(0, 30)), None]), rng.random() - 0.5)
+            for g, n in (("large", 60), (None, 50), ("small", 25), ("one", 1)) for i in range(n)]
+    df = spark.createDataFrame(data, "g string, e string, m1 double, m2 double")
+    for whole_board in (0, 40, 100):
+        got = two_sided_ranks(df, ["g"], ["e"], ["m1", "m2"], keep=10, whole_board=whole_board)
+        have = [(r["g"], r["e"], r["metric_name"], r["metric_value"], r["rank_asc"], r["rank_desc"])
+                for r in got.collect()]
+        assert len(have) == len(set(have)) and set(have) == _brute_force_ranks(data, 10)
+
+
+def test_small_boards_move_as_whole_rows(spark):
+    data = [(f"g{i % 9}", f"e{i}", float(i), -float(i), i / 7) for i in range(900)]
+    df = spark.createDataFrame(data, "g string, e string, m1 double, m2 double, m3 double")
+    ranked = two_sided_ranks(df, ["g"], ["e"], ["m1", "m2", "m3"])
+    assert len(ranked.collect()) == 9 * 3 * 20
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    # Neither sorted values nor rows per metric are shuffled.
+    assert "Window" not in final and "SortMergeJoin" not in final and "Expand" not in final
+
+
 def test_upsert_overwrites_with_nulls_keeps_target_only_rows_and_insert_only(spark):
     target = spark.createDataFrame([(1, 5, 4, "t"), (2, 7, 1, "keep")],
                                    "k int, views int, unique_views int, note string")
