@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,3 +143,39 @@ def test_months_stored_for_the_first_time_are_not_gathered_again(spark, root, sc
 
 def test_pending_days_span_whole_months():
     assert bf.month_days(202312, 202402) == (dt.date(2023, 12, 1), dt.date(2024, 2, 29))
+
+
+def test_chunk_rows_are_picked_without_shuffling_daily_rows_by_month(spark):
+    day = dt.date
+    per_video, bulk = True, False
+    daily = spark.createDataFrame(
+        [("a", "c", day(2025, 1, 9), per_video), ("a", "c", day(2025, 1, 10), per_video),
+         ("a", "c", day(2025, 2, 1), per_video), ("a", "c", day(2025, 2, 2), bulk),
+         ("a", "c", day(2025, 3, 1), bulk), ("unknown", "c", day(2025, 2, 3), bulk),
+         ("unknown", "c", day(2025, 2, 4), per_video), ("a", "other", day(2025, 2, 5), bulk)],
+        "video_id string, channel_id string, date date, per_video boolean").repartition(4, "video_id")
+    daily = daily.select("*", *[F.lit(1).alias(c) for c in vi.VIDEO_FACT_COLUMNS if c not in (
+        "video_id", "channel_id", "date_id", "content_length_category", "unique_views", "is_live")])
+    dim = spark.createDataFrame([("a", 30, False)], "video_id string, duration_seconds int, is_live boolean")
+    chunks = spark.createDataFrame(
+        [("c", "jan", day(2025, 1, 10), day(2025, 1, 31)), ("c", "feb", day(2025, 2, 1), day(2025, 2, 28))],
+        "channel_id string, chunk_key string, chunk_start date, chunk_end date")
+    listed = spark.createDataFrame([("c", "jan", "a")], "channel_id string, chunk_key string, video_id string")
+    facts = bf.chunk_video_facts(daily, daily.select("video_id", "channel_id").distinct(), dim, chunks, listed)
+    assert [(r["video_id"], r["date_id"]) for r in rows(facts, FACT_KEY)] == [
+        ("a", 20250110), ("a", 20250202), ("unknown", 20250203)]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = facts.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    keys = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert keys and not any("_month" in k for k in keys)
+
+
+def test_reported_videos_come_from_both_report_layouts(spark, root):
+    pages = Landing(spark, root).report_pages
+    want = vi.report_values(pages.where("family = 'core'")).where("video_id IS NOT NULL")
+    key = ["video_id", "channel_id"]
+    assert rows(vi.reported_videos(pages), key) == rows(want.select(*key).distinct(), key) != []
