@@ -4,8 +4,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from plumline.operators.upsert import upsert
 from plumline.plans import load_audit
 from plumline.plans import video as vi
+from plumline.session import joins_keep_partitions
 from plumline.sources.landed import schema_of
 from plumline.streaming import landed as st
 
@@ -79,3 +81,14 @@ def test_load_audit_shuffles_no_whole_responses(spark, pages):
     assert shuffles(once) == 2
     key = ["channel_id", "family", "start_date", "fate"]
     assert rows(twice, key) == rows(once, key) != []
+
+
+def test_upsert_of_reported_facts_shuffles_no_unpacked_rows(spark, pages):
+    daily = [vi.video_daily_metrics(pages.where(c)) for c in ("landing_id < 2", "landing_id >= 2")]
+    old, new = (d.withColumn("date_id", F.dayofyear("date")) for d in daily)
+    with joins_keep_partitions(spark):
+        merged = upsert(old.hint("merge"), new, ["video_id", "date_id"])
+        assert shuffles(merged) == 2
+    assert shuffles(upsert(old.hint("merge"), new, ["video_id", "date_id"])) == 4
+    want = upsert(old, new, ["video_id", "date_id"])
+    assert rows(merged, ["video_id", "date_id"]) == rows(want, ["video_id", "date_id"])
